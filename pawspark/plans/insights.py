@@ -88,3 +88,37 @@ REPEATED_ADOPTER_REQUESTS_SQL = f"""
 SELECT pet_id, {_EMAIL_KEY} AS email_key, count(*) AS n, list_sort(list(id)) AS request_ids
 FROM adoptions WHERE pet_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+
+def approx_distinct_adopters_per_pet(spark: SparkSession, root: str) -> DataFrame:
+    from pawspark.operators import sketches
+    return sketches.distinct_adopters_per_pet(load_table(spark, root, "adoptions"))
+
+
+def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from pawspark.operators import sketches
+    return sketches.age_quantiles(load_table(spark, root, "pets"))
+
+
+def approx_top_requested_pets(spark: SparkSession, root: str) -> DataFrame:
+    """Pets drawing at least 1% of all requests that name a pet."""
+    from pawspark.operators import sketches
+    return sketches.heavy_hitters(load_table(spark, root, "adoptions"), "pet_id", 0.01)
+
+
+def adopter_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from pawspark.operators import identity
+    return identity.adopter_clusters(load_table(spark, root, "adoptions"))
+
+
+def request_approval_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train on decided requests, report held-out ROC AUC, save the model,
+    and return approval scores of the pending requests."""
+    from pawspark.operators import model
+    from pawspark.session import new_run_dir
+    out = out or new_run_dir(spark, "request_approval_model")
+    trained = model.train_and_score(load_table(spark, root, "adoptions"))
+    trained.model.write().overwrite().save(f"{out}/model")
+    spark.createDataFrame([("held_out_roc_auc", float(trained.auc))],
+                          "metric string, value double").write.parquet(f"{out}/metrics")
+    return trained.scores
