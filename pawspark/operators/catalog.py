@@ -31,9 +31,10 @@ def search_pets(pets: DataFrame, species: str | None = None, size: str | None =
     return df
 
 
-def ranked_newest_first(df: DataFrame, name: str = "rank") -> DataFrame:
+def ranked_newest_first(df: DataFrame, name: str = "rank",
+                        sample_from: DataFrame | None = None) -> DataFrame:
     """All rows numbered newest first (created_at desc, NULL first; id desc)."""
-    return global_rank(df, NEWEST_FIRST, name)
+    return global_rank(df, NEWEST_FIRST, name, sample_from=sample_from)
 
 
 def featured_pets(pets: DataFrame, k: int = 6) -> DataFrame:

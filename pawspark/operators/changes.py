@@ -83,7 +83,8 @@ def submit_requests(adoptions: DataFrame, pets: DataFrame, requests: DataFrame,
     gated = requests.join(gate_requests(requests, pets).select("seq", "admitted"), "seq")
     outcome = (F.when(~F.col("admitted"), "unavailable")
                .when(request_invalid(), "invalid").otherwise("applied"))
-    judged = gated.withColumn("outcome", outcome)
+    # Judged once and checkpointed: ids, outcomes and rows all read it.
+    judged = gated.withColumn("outcome", outcome).checkpoint()
     applied = assign_ids(judged.where(F.col("outcome") == "applied"), "seq",
                          last_id(adoptions, issued))
     new_rows = new_request_rows(applied)
@@ -140,7 +141,7 @@ def create_pets(pets: DataFrame, creates: DataFrame, uploads: DataFrame,
                 issued: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate and number new pets. Returns (pets, outcomes[seq, outcome, id])."""
     judged = with_uploads(creates, uploads).withColumn(
-        "outcome", F.when(pet_invalid(), "invalid").otherwise("applied"))
+        "outcome", F.when(pet_invalid(), "invalid").otherwise("applied")).checkpoint()
     applied = assign_ids(judged.where(F.col("outcome") == "applied"), "seq",
                          last_id(pets, issued))
     outcomes = judged.select("seq", "outcome").join(applied.select("seq", "id"), "seq", "left")
@@ -175,7 +176,8 @@ def edit_pets(pets: DataFrame, edits: DataFrame,
     known = pets.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
     judged = (with_uploads(edits, uploads).join(known, "target_id", "left")
               .withColumn("outcome", F.when(pet_invalid(with_status=True), "invalid")
-                          .when(F.col("_known").isNull(), "not_found").otherwise("applied")))
+                          .when(F.col("_known").isNull(), "not_found").otherwise("applied"))
+              .checkpoint())
     new_pets = apply_edits(pets, judged.where(F.col("outcome") == "applied"))
     return new_pets, judged.select("seq", "outcome")
 
@@ -214,7 +216,7 @@ def insert_users(users: DataFrame, candidates: DataFrame,
     winners = free.groupBy("email").agg(F.min("seq").alias("seq")).withColumn("_wins", F.lit(True))
     judged = judged.join(winners.select("seq", "_wins"), "seq", "left").withColumn(
         "outcome", F.when(F.col("_invalid"), "invalid")
-        .when(F.col("_wins").isNull(), "conflict").otherwise("applied"))
+        .when(F.col("_wins").isNull(), "conflict").otherwise("applied")).checkpoint()
     applied = assign_ids(judged.where(F.col("outcome") == "applied"), "seq",
                          last_id(users, issued))
     created = (F.col("created_at") if "created_at" in candidates.columns

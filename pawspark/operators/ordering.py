@@ -82,12 +82,12 @@ def _cut_points(df: DataFrame, key: str, buckets: int, per_bucket: int = 64) ->
     if not sample:
         return []
     step = len(sample) / buckets
-    cuts = sorted(set(sample[min(len(sample) - 1, int(step * i))] for i in range(1, buckets)))
-    return cuts
+    return sorted(set(sample[min(len(sample) - 1, int(step * i))] for i in range(1, buckets)))
 
 
 def global_rank(df: DataFrame, spec: list[tuple[str, bool, bool]], name: str = "rank",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None,
+                sample_from: DataFrame | None = None) -> DataFrame:
     """Number rows 1..n in a total order, without a single-task window.
 
     ``spec`` lists (column, descending, nulls_first) and must end with a
@@ -95,10 +95,21 @@ def global_rank(df: DataFrame, spec: list[tuple[str, bool, bool]], name: str = "
     from a bounded sample, so every row's range is a pure function of its
     values; a window numbers rows inside each range, and a table with one
     count per range (at most ``num_partitions`` rows) adds what came before.
+    Any cut points give exact ranks; they only decide the balance, so they
+    may come from ``sample_from``, a cheaper frame with the same sort
+    columns (for instance the scan under a join).
     """
     n = num_partitions or default_partitions(df.sparkSession)
     keyed = df.withColumn("_key", sort_key(df, spec))
-    cuts = _cut_points(keyed, "_key", n)
+    source = df if sample_from is None else sample_from
+    if len(spec) == 1 and not spec[0][2] and source.schema[spec[0][0]].dataType.typeName() in (
+            "long", "integer", "short"):
+        # One non-NULL integer key: cut points are approximate quantiles.
+        name0, desc0, _ = spec[0]
+        bounds = quantile_bounds(source.where(F.col(name0).isNotNull()), name0, n)
+        cuts = [(1, int(-b if desc0 else b)) for b in sorted(bounds, reverse=desc0)]
+    else:
+        cuts = _cut_points(source.withColumn("_key", sort_key(source, spec)), "_key", n)
     key_type = keyed.schema["_key"].dataType
     if cuts:
         lit_cuts = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
