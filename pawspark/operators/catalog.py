@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawspark.functions import nz
-from pawspark.operators.ordering import NEWEST_FIRST, global_rank, newest_first_order, top_k_per_group
+from pawspark.operators.ordering import (NEWEST_FIRST, global_rank, newest_first_order,
+                                         top_k_per_group)
 from pawspark.schema import SPECIES
 
 AVAILABLE = "available"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pawspark.functions import (age_invalid, checkbox, extension, nz, parse_age,
                                 stored_name, upload_verdict)
 from pawspark.operators.ordering import dedup_by, prior_max
-from pawspark.schema import LIMITS, REQUEST_STATUSES
+from pawspark.schema import REQUEST_STATUSES
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
@@ -113,5 +113,3 @@ def whole_seconds(micros):
     """Whole seconds of a microsecond count, rounded toward zero."""
     return (F.signum(micros) * F.floor(F.abs(micros) / 1000000)).cast("long")
 
-
-REQUEST_LIMITS = {c: n for c, n in LIMITS["adoptions"].items() if c != "status"}

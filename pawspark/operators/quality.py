@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 from pawspark.functions import age_invalid, nz, over_limit
 from pawspark.operators.feed import normalize_pet_fields
 from pawspark.operators.reports import editable_pets
-from pawspark.schema import (GENDERS, LIMITS, NOT_NULL, PET_STATUSES, REQUEST_STATUSES,
-                             SIZES, SPECIES)
-
-_V = "struct<column:string,rule:string>"
-
+from pawspark.schema import GENDERS, LIMITS, NOT_NULL, PET_STATUSES, SIZES, SPECIES
 
 def _violation(cond: Column, column: str, rule: str) -> Column:
     return F.when(cond, F.struct(F.lit(column).alias("column"), F.lit(rule).alias("rule")))
@@ -184,5 +180,3 @@ def label_catch_all_warnings(pets: DataFrame, adoptions: DataFrame) -> DataFrame
     return rows(pets, "pets", pet_warnings).unionByName(
         rows(adoptions, "adoptions", request_warnings))
 
-
-REQUEST_STATUS_DOMAIN = REQUEST_STATUSES

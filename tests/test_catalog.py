@@ -167,3 +167,10 @@ def test_plans_push_filters_and_use_top_k(spark, tiny):
     assert "TakeOrderedAndProject" in _plan(featured)
     for df in (featured, catalog_plans.request_review_queue(spark, tiny)):
         assert "PythonUDF" not in _plan(df) and "BatchEvalPython" not in _plan(df)
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark, tiny):
+    df = catalog_plans.featured_per_species(spark, tiny)
+    df.collect()
+    text = _plan(df)
+    assert "WindowGroupLimit" in text and "Partial" in text

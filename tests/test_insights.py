@@ -97,9 +97,8 @@ def test_identity_clusters_match_union_find(spark, small):
     expected = _union_find_clusters(a)
     got = insights.adopter_identity_clusters(spark, small).toPandas()
     assert len(got) == len(a)
-    assert dict(zip(got.id, got.cluster_id)) == {k: min(
-        i for i, r in expected.items() if r == v) for k, v in expected.items()} or \
-        all(got.set_index("id").cluster_id[i] == expected[i] for i in expected)
+    # Union by smaller root, so each root is its component's smallest id.
+    assert dict(zip(got.id, got.cluster_id)) == expected
     sizes = pd.Series(expected).value_counts()
     assert (got.cluster_size == got.cluster_id.map(sizes)).all()
 

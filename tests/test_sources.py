@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from pawspark.operators import feed, forms
 from pawspark.plans import writes
 from pawspark.schema import PETS, UPLOADS
