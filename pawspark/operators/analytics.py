@@ -86,5 +86,6 @@ def repeated_adopter_requests(adoptions: DataFrame) -> DataFrame:
     return (adoptions.where(F.col("pet_id").isNotNull())
             .withColumn("email_key", email_key("adopter_email"))
             .groupBy("pet_id", "email_key")
-            .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("id")).alias("request_ids"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sort_array(F.collect_list("id")).alias("request_ids"))
             .where(F.col("n") >= 2))

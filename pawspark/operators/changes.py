@@ -23,6 +23,7 @@ from pawspark.operators.feed import gate_requests, normalize_pet_fields, screen_
 from pawspark.operators.ordering import assign_ids
 from pawspark.schema import (ADOPTIONS, DEFAULT_IMAGE, LIMITS, PETS, REQUEST_FORM_FIELDS,
                              REQUEST_STATUSES, UPLOAD_PREFIX, USERS)
+from pawspark.session import checkpointed
 
 
 def _any(conds: list[Column]) -> Column:
@@ -84,7 +85,7 @@ def submit_requests(adoptions: DataFrame, pets: DataFrame, requests: DataFrame,
     outcome = (F.when(~F.col("admitted"), "unavailable")
                .when(request_invalid(), "invalid").otherwise("applied"))
     # Judged once and checkpointed: ids, outcomes and rows all read it.
-    judged = gated.withColumn("outcome", outcome).checkpoint()
+    judged = gated.withColumn("outcome", outcome).transform(checkpointed)
     applied = assign_ids(judged.where(F.col("outcome") == "applied"), "seq",
                          last_id(adoptions, issued))
     new_rows = new_request_rows(applied)
@@ -141,7 +142,8 @@ def create_pets(pets: DataFrame, creates: DataFrame, uploads: DataFrame,
                 issued: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate and number new pets. Returns (pets, outcomes[seq, outcome, id])."""
     judged = with_uploads(creates, uploads).withColumn(
-        "outcome", F.when(pet_invalid(), "invalid").otherwise("applied")).checkpoint()
+        "outcome", F.when(pet_invalid(), "invalid").otherwise("applied")
+    ).transform(checkpointed)
     applied = assign_ids(judged.where(F.col("outcome") == "applied"), "seq",
                          last_id(pets, issued))
     outcomes = judged.select("seq", "outcome").join(applied.select("seq", "id"), "seq", "left")
@@ -177,7 +179,7 @@ def edit_pets(pets: DataFrame, edits: DataFrame,
     judged = (with_uploads(edits, uploads).join(known, "target_id", "left")
               .withColumn("outcome", F.when(pet_invalid(with_status=True), "invalid")
                           .when(F.col("_known").isNull(), "not_found").otherwise("applied"))
-              .checkpoint())
+              .transform(checkpointed))
     new_pets = apply_edits(pets, judged.where(F.col("outcome") == "applied"))
     return new_pets, judged.select("seq", "outcome")
 
@@ -216,7 +218,8 @@ def insert_users(users: DataFrame, candidates: DataFrame,
     winners = free.groupBy("email").agg(F.min("seq").alias("seq")).withColumn("_wins", F.lit(True))
     judged = judged.join(winners.select("seq", "_wins"), "seq", "left").withColumn(
         "outcome", F.when(F.col("_invalid"), "invalid")
-        .when(F.col("_wins").isNull(), "conflict").otherwise("applied")).checkpoint()
+        .when(F.col("_wins").isNull(), "conflict").otherwise("applied")
+    ).transform(checkpointed)
     applied = assign_ids(judged.where(F.col("outcome") == "applied"), "seq",
                          last_id(users, issued))
     created = (F.col("created_at") if "created_at" in candidates.columns

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawspark.functions import email_key, phone_key
+from pawspark.session import checkpointed
 
 
 def request_keys(adoptions: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has ``id``; ``edges`` has (id, key) links to shared keys.
     Raises if the labels do not settle within ``max_rounds``.
     """
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    edges = edges.checkpoint()
+    labels = nodes.select("id", F.col("id").alias("label")).transform(checkpointed)
+    edges = edges.transform(checkpointed)
     for _ in range(max_rounds):
         key_label = (edges.join(labels, "id").groupBy("key")
                      .agg(F.min("label").alias("key_label")))
@@ -41,7 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         updated = (labels.join(pulled, "id", "left")
                    .select("id", F.least("label", F.coalesce("pulled", "label")).alias("label"),
                            (F.col("pulled") < F.col("label")).alias("_moved"))
-                   .checkpoint())
+                   .transform(checkpointed))
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:

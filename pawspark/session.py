@@ -74,3 +74,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for explicit range splits: the shuffle setting."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared work folder (resolved first), cutting
+    the lineage so a lost executor recomputes from here, not from the scans."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
