@@ -82,10 +82,17 @@ def pets_with_multiple_approvals(adoptions: DataFrame) -> DataFrame:
 
 
 def repeated_adopter_requests(adoptions: DataFrame) -> DataFrame:
-    """The same adopter identity asking for the same pet twice or more."""
-    return (adoptions.where(F.col("pet_id").isNotNull())
-            .withColumn("email_key", email_key("adopter_email"))
-            .groupBy("pet_id", "email_key")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sort_array(F.collect_list("id")).alias("request_ids"))
-            .where(F.col("n") >= 2))
+    """The same adopter identity asking for the same pet twice or more.
+
+    Groups are counted first (combined map-side); ids are gathered only for
+    the groups that repeat, so single requests never build a list.
+    """
+    keyed = (adoptions.where(F.col("pet_id").isNotNull())
+             .select("pet_id", email_key("adopter_email").alias("email_key"), "id"))
+    repeated = (keyed.groupBy("pet_id", "email_key").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= 2))
+    ids = (keyed.join(repeated.select("pet_id", "email_key"), ["pet_id", "email_key"], "left_semi")
+           .groupBy("pet_id", "email_key")
+           .agg(F.sort_array(F.collect_list("id")).alias("request_ids")))
+    return repeated.join(ids, ["pet_id", "email_key"]).select(
+        "pet_id", "email_key", "n", "request_ids")
