@@ -84,12 +84,12 @@ def submit_requests(adoptions: DataFrame, pets: DataFrame, requests: DataFrame,
     gated = requests.join(gate_requests(requests, pets).select("seq", "admitted"), "seq")
     outcome = (F.when(~F.col("admitted"), "unavailable")
                .when(request_invalid(), "invalid").otherwise("applied"))
-    # Judged once and checkpointed: ids, outcomes and rows all read it.
-    judged = gated.withColumn("outcome", outcome).transform(checkpointed)
-    applied = assign_ids(judged.where(F.col("outcome") == "applied"), "seq",
+    # Screened once and checkpointed: ids, outcomes and rows all read it.
+    screened = gated.withColumn("outcome", outcome).transform(checkpointed)
+    applied = assign_ids(screened.where(F.col("outcome") == "applied"), "seq",
                          last_id(adoptions, issued))
     new_rows = new_request_rows(applied)
-    outcomes = (judged.select("seq", "outcome")
+    outcomes = (screened.select("seq", "outcome")
                 .join(applied.select("seq", "id", F.col("target_id").alias("pet_id")),
                       "seq", "left"))
     return adoptions.unionByName(new_rows.select(*ADOPTIONS.names)), outcomes
@@ -105,12 +105,12 @@ def decide_requests(adoptions: DataFrame, pets: DataFrame,
     if it was adopted or the approval was later reversed.
     """
     known = adoptions.select(F.col("id").alias("target_id"), "pet_id", F.lit(True).alias("_known"))
-    judged = (decisions.join(known, "target_id", "left")
+    screened = (decisions.join(known, "target_id", "left")
               .withColumn("outcome",
                           F.when(~F.coalesce(F.col("status").isin(*REQUEST_STATUSES),
                                              F.lit(False)), "invalid")
                           .when(F.col("_known").isNull(), "not_found").otherwise("applied")))
-    applied = judged.where(F.col("outcome") == "applied")
+    applied = screened.where(F.col("outcome") == "applied")
     latest = applied.groupBy("target_id").agg(F.max_by("status", "seq").alias("_new"))
     new_adoptions = (adoptions.join(latest.withColumnRenamed("target_id", "id"), "id", "left")
                      .withColumn("status", F.coalesce("_new", "status"))
@@ -122,7 +122,7 @@ def decide_requests(adoptions: DataFrame, pets: DataFrame,
                 .withColumn("status", F.when(F.col("_reserve"), F.lit("reserved"))
                             .otherwise(F.col("status")))
                 .select(*PETS.names))
-    outcomes = judged.select("seq", "outcome",
+    outcomes = screened.select("seq", "outcome",
                              F.when(F.col("outcome") == "applied", F.col("pet_id")).alias("pet_id"))
     return new_adoptions, new_pets, outcomes
 
@@ -141,12 +141,12 @@ def new_pet_rows(applied: DataFrame) -> DataFrame:
 def create_pets(pets: DataFrame, creates: DataFrame, uploads: DataFrame,
                 issued: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate and number new pets. Returns (pets, outcomes[seq, outcome, id])."""
-    judged = with_uploads(creates, uploads).withColumn(
+    screened = with_uploads(creates, uploads).withColumn(
         "outcome", F.when(pet_invalid(), "invalid").otherwise("applied")
     ).transform(checkpointed)
-    applied = assign_ids(judged.where(F.col("outcome") == "applied"), "seq",
+    applied = assign_ids(screened.where(F.col("outcome") == "applied"), "seq",
                          last_id(pets, issued))
-    outcomes = judged.select("seq", "outcome").join(applied.select("seq", "id"), "seq", "left")
+    outcomes = screened.select("seq", "outcome").join(applied.select("seq", "id"), "seq", "left")
     return pets.unionByName(new_pet_rows(applied).select(*PETS.names)), outcomes
 
 
@@ -176,12 +176,12 @@ def edit_pets(pets: DataFrame, edits: DataFrame,
               uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Full overwrites by id. Returns (pets, outcomes[seq, outcome])."""
     known = pets.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
-    judged = (with_uploads(edits, uploads).join(known, "target_id", "left")
+    screened = (with_uploads(edits, uploads).join(known, "target_id", "left")
               .withColumn("outcome", F.when(pet_invalid(with_status=True), "invalid")
                           .when(F.col("_known").isNull(), "not_found").otherwise("applied"))
               .transform(checkpointed))
-    new_pets = apply_edits(pets, judged.where(F.col("outcome") == "applied"))
-    return new_pets, judged.select("seq", "outcome")
+    new_pets = apply_edits(pets, screened.where(F.col("outcome") == "applied"))
+    return new_pets, screened.select("seq", "outcome")
 
 
 def delete_pets(pets: DataFrame, adoptions: DataFrame,
@@ -192,13 +192,13 @@ def delete_pets(pets: DataFrame, adoptions: DataFrame,
     pet_id, or naming a pet that stays, are kept.
     """
     known = pets.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
-    judged = deletes.join(known, "target_id", "left").withColumn(
+    screened = deletes.join(known, "target_id", "left").withColumn(
         "outcome", F.when(F.col("_known"), "applied").otherwise("not_found"))
-    gone = judged.where(F.col("outcome") == "applied").select(
+    gone = screened.where(F.col("outcome") == "applied").select(
         F.col("target_id").alias("id")).distinct()
     new_pets = pets.join(gone, "id", "left_anti")
     new_adoptions = adoptions.join(gone.withColumnRenamed("id", "pet_id"), "pet_id", "left_anti")
-    return new_pets, new_adoptions, judged.select("seq", "outcome")
+    return new_pets, new_adoptions, screened.select("seq", "outcome")
 
 
 def insert_users(users: DataFrame, candidates: DataFrame,
@@ -213,19 +213,19 @@ def insert_users(users: DataFrame, candidates: DataFrame,
                     F.col("password_hash").isNull(), over_limit("name", LIMITS["users"]["name"]),
                     over_limit("email", LIMITS["users"]["email"])])
     taken = users.select("email", F.lit(True).alias("_taken")).distinct()
-    judged = candidates.withColumn("_invalid", invalid).join(taken, "email", "left")
-    free = judged.where(~F.col("_invalid") & F.col("_taken").isNull())
+    screened = candidates.withColumn("_invalid", invalid).join(taken, "email", "left")
+    free = screened.where(~F.col("_invalid") & F.col("_taken").isNull())
     winners = free.groupBy("email").agg(F.min("seq").alias("seq")).withColumn("_wins", F.lit(True))
-    judged = judged.join(winners.select("seq", "_wins"), "seq", "left").withColumn(
+    screened = screened.join(winners.select("seq", "_wins"), "seq", "left").withColumn(
         "outcome", F.when(F.col("_invalid"), "invalid")
         .when(F.col("_wins").isNull(), "conflict").otherwise("applied")
     ).transform(checkpointed)
-    applied = assign_ids(judged.where(F.col("outcome") == "applied"), "seq",
+    applied = assign_ids(screened.where(F.col("outcome") == "applied"), "seq",
                          last_id(users, issued))
     created = (F.col("created_at") if "created_at" in candidates.columns
                else F.lit(None).cast("timestamp_ntz"))
     new_rows = applied.select("id", "name", "email", "password_hash",
                               created.alias("created_at"))
-    outcomes = judged.select("seq", "email", "outcome").join(
+    outcomes = screened.select("seq", "email", "outcome").join(
         applied.select("seq", "id"), "seq", "left")
     return users.unionByName(new_rows.select(*USERS.names)), outcomes
