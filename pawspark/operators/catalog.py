@@ -32,10 +32,12 @@ def search_pets(pets: DataFrame, species: str | None = None, size: str | None =
     return df
 
 
-def ranked_newest_first(df: DataFrame, name: str = "rank",
-                        sample_from: DataFrame | None = None) -> DataFrame:
-    """All rows numbered newest first (created_at desc, NULL first; id desc)."""
-    return global_rank(df, NEWEST_FIRST, name, sample_from=sample_from)
+def ranked_newest_first(df: DataFrame, name: str = "rank") -> DataFrame:
+    """All rows numbered newest first (created_at desc, NULL first; id desc).
+
+    Pages show the rank as a 32-bit number.
+    """
+    return global_rank(df, NEWEST_FIRST, name).withColumn(name, F.col(name).cast("int"))
 
 
 def featured_pets(pets: DataFrame, k: int = 6) -> DataFrame:
@@ -54,7 +56,7 @@ def featured_per_species(pets: DataFrame, k: int = 6,
 
 def pets_by_id(pets: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
     """Pets whose id is listed, whatever their status, once each."""
-    wanted = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull())
+    wanted = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
     return pets.join(wanted, "id", "left_semi")
 
 

@@ -15,7 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawspark.session import default_partitions
+from pawspark.session import default_partitions, staged
 
 # created_at descending with NULL first, then id descending (a total order).
 NEWEST_FIRST = [("created_at", True, True), ("id", True, False)]
@@ -30,34 +30,6 @@ def newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(*newest_first_order())
 
 
-def _numeric(df: DataFrame, name: str, desc: bool) -> Column:
-    c = F.col(name)
-    dtype = df.schema[name].dataType.typeName()
-    if dtype in ("timestamp_ntz", "timestamp"):
-        c = F.timestamp_diff("MICROSECOND",
-                             F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                             c.cast("timestamp_ntz"))
-    elif dtype == "date":
-        c = F.datediff(c, F.lit("1970-01-01").cast("date"))
-    c = c.cast("long")
-    return F.coalesce(-c if desc else c, F.lit(0).cast("long"))
-
-
-def sort_key(df: DataFrame, spec: list[tuple[str, bool, bool]]) -> Column:
-    """One struct column whose ascending order is the order ``spec`` names.
-
-    ``spec`` lists (column, descending, nulls_first) over numeric, date or
-    timestamp columns.  Each becomes a NULL-placement flag and a non-NULL
-    value (negated when descending), so plain struct comparison sorts rows.
-    """
-    fields = []
-    for i, (name, desc, nulls_first) in enumerate(spec):
-        c = F.col(name)
-        fields.append(F.when(c.isNull(), 0 if nulls_first else 2).otherwise(1).alias(f"n{i}"))
-        fields.append(_numeric(df, name, desc).alias(f"v{i}"))
-    return F.struct(*fields)
-
-
 def order_columns(spec: list[tuple[str, bool, bool]]) -> list[Column]:
     out = []
     for name, desc, nulls_first in spec:
@@ -69,71 +41,38 @@ def order_columns(spec: list[tuple[str, bool, bool]]) -> list[Column]:
     return out
 
 
-def _cut_points(df: DataFrame, key: str, buckets: int, per_bucket: int = 64) -> list:
-    """Sample the sort key and pick ``buckets - 1`` cut points (a bounded list)."""
-    if buckets <= 1:
-        return []
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, buckets * per_bucket / total)
-    sample = sorted(tuple(r[0]) for r in
-                    df.select(key).sample(False, fraction, seed=7).collect())
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    return sorted(set(sample[min(len(sample) - 1, int(step * i))] for i in range(1, buckets)))
-
-
-def global_rank(df: DataFrame, spec: list[tuple[str, bool, bool]], name: str = "rank",
-                num_partitions: int | None = None,
-                sample_from: DataFrame | None = None) -> DataFrame:
-    """Number rows 1..n in a total order, without a single-task window.
-
-    ``spec`` lists (column, descending, nulls_first) and must end with a
-    unique key.  Rows go to ranges of the order cut at literal points taken
-    from a bounded sample, so every row's range is a pure function of its
-    values; a window numbers rows inside each range, and a table with one
-    count per range (at most ``num_partitions`` rows) adds what came before.
-    Any cut points give exact ranks; they only decide the balance, so they
-    may come from ``sample_from``, a cheaper frame with the same sort
-    columns (for instance the scan under a join).
+def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``name`` = the 0-based 64-bit position of each row in ``order``.
+
+    Spark's range sort spreads the rows; each row then knows its place inside
+    its partition, and a table with one offset per partition adds what came
+    before.  The sorted rows are written once, so places never change.  Rows
+    that tie in ``order`` get different positions.
     """
-    n = num_partitions or default_partitions(df.sparkSession)
-    keyed = df.withColumn("_key", sort_key(df, spec))
-    source = df if sample_from is None else sample_from
-    if len(spec) == 1 and not spec[0][2] and source.schema[spec[0][0]].dataType.typeName() in (
-            "long", "integer", "short"):
-        # One non-NULL integer key: cut points are approximate quantiles.
-        name0, desc0, _ = spec[0]
-        bounds = quantile_bounds(source.where(F.col(name0).isNotNull()), name0, n)
-        cuts = [(1, int(-b if desc0 else b)) for b in sorted(bounds, reverse=desc0)]
-    else:
-        cuts = _cut_points(source.withColumn("_key", sort_key(source, spec)), "_key", n)
-    key_type = keyed.schema["_key"].dataType
-    if cuts:
-        lit_cuts = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                                         for v, f in zip(cut, key_type.fields)])
-                             for cut in cuts])
-        bucket = F.size(F.filter(lit_cuts, lambda c: c <= F.col("_key")))
-    else:
-        bucket = F.lit(0)
-    bucketed = keyed.withColumn("_b", bucket)
-    counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_b").orderBy("_key")
-    return (bucketed.withColumn("_local", F.row_number().over(local))
-            .join(F.broadcast(offsets), "_b")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_key", "_b", "_local", "_offset"))
-
-
-def assign_ids(df: DataFrame, order_col: str, start: int, name: str = "id",
-               num_partitions: int | None = None) -> DataFrame:
+    low = F.lit((1 << 33) - 1)
+    placed = staged(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()),
+                    "ordered").withColumn("_part", F.shiftright("_at", 33))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_at").bitwiseAND(low))
+            .drop("_part", "_at", "_offset"))
+
+
+def global_rank(df: DataFrame, spec: list[tuple[str, bool, bool]], name: str = "rank") -> DataFrame:
+    """Number rows 1..n (64-bit) in the order ``spec`` names.
+
+    ``spec`` lists (column, descending, nulls_first) and should end with a
+    unique key.
+    """
+    return number_rows(df, order_columns(spec), name).withColumn(name, F.col(name) + 1)
+
+
+def assign_ids(df: DataFrame, order_col: str, start: int, name: str = "id") -> DataFrame:
     """New keys ``start + 1, start + 2, ...`` in order of a unique column."""
-    ranked = global_rank(df, [(order_col, False, False)], "_rank", num_partitions)
-    return ranked.withColumn(name, F.lit(start).cast("long") + F.col("_rank")).drop("_rank")
+    ranked = number_rows(df, [F.col(order_col)], "_rank")
+    return ranked.withColumn(name, F.lit(start + 1).cast("long") + F.col("_rank")).drop("_rank")
 
 
 def quantile_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:

@@ -48,15 +48,14 @@ def request_review_queue(spark: SparkSession, root: str) -> DataFrame:
     """Staff queue of requests of existing pets, newest first."""
     adoptions, pets = load_table(spark, root, "adoptions"), load_table(spark, root, "pets")
     joined = catalog.requests_with_pets(adoptions, pets)
-    ranked = catalog.ranked_newest_first(joined, sample_from=adoptions)
+    ranked = catalog.ranked_newest_first(joined)
     return reports.request_queue(ranked, "rank")
 
 
 def requests_with_pets(spark: SparkSession, root: str) -> DataFrame:
     """Every request naming an existing pet, plus the pet's name and species."""
     adoptions, pets = load_table(spark, root, "adoptions"), load_table(spark, root, "pets")
-    ranked = catalog.ranked_newest_first(catalog.requests_with_pets(adoptions, pets),
-                                         sample_from=adoptions)
+    ranked = catalog.ranked_newest_first(catalog.requests_with_pets(adoptions, pets))
     return ranked.select("rank", *adoptions.columns, "pet_name", "pet_species")
 
 

@@ -76,6 +76,17 @@ def default_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def staged(df, job: str):
+    """Write ``df`` to a fresh folder of the shared work area and read it back.
+
+    Like a checkpoint this cuts the lineage (a lost executor costs a re-read),
+    but later passes read only the columns they need, compressed.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df):
     """``df.checkpoint()`` into the shared work folder (resolved first), cutting
     the lineage so a lost executor recomputes from here, not from the scans."""

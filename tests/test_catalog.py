@@ -138,7 +138,7 @@ def test_global_rank_matches_sort_with_ties_and_nulls(spark):
     # Odd rows: repeated times, NULL times, negative ids.
     rows = [(i, None if i % 7 == 0 else T0 + dt.timedelta(days=i % 5)) for i in range(-40, 300)]
     df = spark.createDataFrame(rows, "id long, created_at timestamp_ntz").repartition(5)
-    ranked = global_rank(df, [("created_at", True, True), ("id", True, False)], "rank", 6)
+    ranked = global_rank(df, [("created_at", True, True), ("id", True, False)], "rank")
     got = [(r.rank, r.id) for r in ranked.orderBy("rank").collect()]
     expected = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] - T0).total_seconds()
                                            if r[1] else 0, -r[0]))
