@@ -141,18 +141,19 @@ def fingerprint_links(prints: DataFrame, radius: int = MAX_BITS,
                       shard_limit: int = SHARD_LIMIT) -> DataFrame:
     """Links (a, b) that connect all distinct ``fp`` at most ``radius`` bits apart."""
     shard_limit = max(shard_limit, 2 ** (radius + 1))  # beyond it, bits remain to cut by
-    fixed, rows, found = [0], prints.select(F.lit(0).cast("long").alias("mask"), "fp"), None
-    while fixed:
-        pieces = [(_signed(m), [_signed(x) for x in _finer(m, radius)]) for m in fixed]
-        finer = prints.sparkSession.createDataFrame(pieces, "mask long, finer array<long>")
-        keyed = (rows.join(finer, "mask").select(F.explode("finer").alias("mask"), "fp")
-                 .withColumn("bits", F.col("fp").bitwiseAND(F.col("mask"))))
+    whole = F.array(*[F.lit(_signed(m)) for m in _finer(0, radius)])
+    masked, found = prints.select(F.explode(whole).alias("mask"), "fp"), None
+    while masked is not None:
+        keyed = masked.withColumn("bits", F.col("fp").bitwiseAND(F.col("mask")))
         sizes = keyed.groupBy("mask", "bits").agg(F.count("fp").alias("n")).where("n > 1")
         level = staged(keyed.join(sizes, ["mask", "bits"]), "fingerprint-shards")
         ready = level.where(F.col("n") <= shard_limit).drop("n")
         found = ready if found is None else found.unionByName(ready)
         rows = level.where(F.col("n") > shard_limit).select("mask", "fp")
-        fixed = [r["mask"] & _ALL for r in rows.select("mask").distinct().collect()]
+        pieces = [(r["mask"], [_signed(m) for m in _finer(r["mask"] & _ALL, radius)])
+                  for r in rows.select("mask").distinct().collect()]
+        finer = prints.sparkSession.createDataFrame(pieces, "mask long, finer array<long>")
+        masked = rows.join(finer, "mask").select(F.explode("finer").alias("mask"), "fp") if pieces else None
     shards = found.repartition("mask", "bits").sortWithinPartitions("mask", "bits", "fp")
     return shards.mapInPandas(partial(_links, radius=radius), "a long, b long")
 
