@@ -32,7 +32,7 @@ FITS = 0.9              # share of a block's ids that its width must hold
 SEGMENT_IDS = 1 << 18
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.json"
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 800_000
 _HEADER = struct.Struct("<IHH")  # smallest id, width, exceptions
 _SEGMENT = ("part int, start long, n_ids long, block_starts array<int>, payload binary, "
             "keys array<long>, n_tokens array<long>")
@@ -118,11 +118,16 @@ class Encoder:
             cut.append([pieces[0], *[" " + p for p in pieces[1:]]])
         if len(self.ids) > _CACHED_WORDS:
             self.ids.clear()
-        new = list(set().union(*cut).difference(self.ids))
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
+        new = set().union(*cut).difference(self.ids)
+        # A letter and a full stop or comma after it never share a word of the pattern.
+        ended = {p for p in new if p[-1:] in (".", ",") and p[-2:-1].isalpha()}
+        plain = list((new - ended | {p[:-1] for p in ended} | {".", ","}).difference(self.ids))
+        for at in range(0, len(plain), 4096):
+            some = plain[at:at + 4096]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.ids[piece] = np.array(found.ids, "<u4").tobytes()
+        for piece in ended:
+            self.ids[piece] = self.ids[piece[:-1]] + self.ids[piece[-1]]
         return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in cut]
 
 
