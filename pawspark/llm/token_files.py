@@ -109,26 +109,28 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.ids: dict[str, bytes] = {}
 
+    def _new(self, pieces: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for at in range(0, len(pieces), 4096)
+                for found in self.tokenizer.encode_batch_fast(pieces[at:at + 4096], add_special_tokens=False)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         cut = []
         for text in texts:
-            pieces = self._apart.split(text or "") if self._together.search(text or "") else (text or "").split(" ")
-            if len(pieces) > 1 and (pieces[0] == "" or pieces[-1] == ""):
-                pieces = self._apart.split(text)  # a space at an end is no cut
-            cut.append([pieces[0], *[" " + p for p in pieces[1:]]])
+            pieces = (text or "").split(" ")
+            if len(pieces) > 1 and (not pieces[0] or not pieces[-1] or self._together.search(text)):
+                pieces = self._apart.split(text)  # only single spaces inside the text are cuts
+            cut.append(pieces)
+        heads = self._new([pieces.pop(0) for pieces in cut])
         if len(self.ids) > _CACHED_WORDS:
             self.ids.clear()
         new = set().union(*cut).difference(self.ids)
         # A letter and a full stop or comma after it never share a word of the pattern.
-        ended = {p for p in new if p[-1:] in (".", ",") and p[-2:-1].isalpha()}
-        plain = list((new - ended | {p[:-1] for p in ended} | {".", ","}).difference(self.ids))
-        for at in range(0, len(plain), 4096):
-            some = plain[at:at + 4096]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.ids[piece] = np.array(found.ids, "<u4").tobytes()
-        for piece in ended:
-            self.ids[piece] = self.ids[piece[:-1]] + self.ids[piece[-1]]
-        return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in cut]
+        ended = {p for p in new if p[-1] in ".," and p[-2:-1].isalpha()}
+        plain = list((new - ended).union(p[:-1] for p in ended).difference(self.ids))
+        self.ids.update(zip(plain, self._new([" " + p for p in plain])))
+        marks = dict(zip(".,", self._new([".", ","])))
+        self.ids.update((p, self.ids[p[:-1]] + marks[p[-1]]) for p in ended)
+        return [head + b"".join(map(self.ids.__getitem__, pieces)) for head, pieces in zip(heads, cut)]
 
 
 @lru_cache(maxsize=2)
