@@ -1,12 +1,8 @@
 """Likely-same-person clusters of adoption requests.
 
 Requests link through a shared e-mail key or phone key; clusters are the
-connected components.  The graph is kept bipartite (request -> key), so it
-has one edge per request and key, never one per pair of requests sharing a
-key, and components are found by alternating minimum-label propagation:
-each key takes the smallest label of its requests, each request the
-smallest label of its keys, until nothing changes.  Every round is two
-grouped minimums with map-side combining, and its result is checkpointed.
+connected components.  Every request links to the first request with the same key, so
+there is one link per request and key, never one per pair of requests.
 """
 
 from __future__ import annotations
@@ -15,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawspark.functions import email_key, phone_key
-from pawspark.session import checkpointed
+from pawspark.operators.components import connected_components
 
 
 def request_keys(adoptions: DataFrame) -> DataFrame:
@@ -26,33 +22,13 @@ def request_keys(adoptions: DataFrame) -> DataFrame:
     return e.unionByName(p).where(F.col("key").isNotNull())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, label) where label is the smallest id of the node's component.
-
-    ``nodes`` has ``id``; ``edges`` has (id, key) links to shared keys.
-    Raises if the labels do not settle within ``max_rounds``.
-    """
-    labels = nodes.select("id", F.col("id").alias("label")).transform(checkpointed)
-    edges = edges.transform(checkpointed)
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "id").groupBy("key")
-                     .agg(F.min("label").alias("key_label")))
-        pulled = (edges.join(key_label, "key").groupBy("id")
-                  .agg(F.min("key_label").alias("pulled")))
-        updated = (labels.join(pulled, "id", "left")
-                   .select("id", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                           (F.col("pulled") < F.col("label")).alias("_moved"))
-                   .transform(checkpointed))
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
-
-
 def adopter_clusters(adoptions: DataFrame) -> DataFrame:
     """(id, cluster_id, cluster_size) for every request."""
-    labels = connected_components(adoptions.select("id"), request_keys(adoptions))
+    keys = request_keys(adoptions)
+    first = keys.groupBy("key").agg(F.min("id").alias("first"))
+    linked = connected_components(keys.join(first, "key").select("id", "first"))
+    labels = (adoptions.select("id").join(linked.withColumnRenamed("node", "id"), "id", "left")
+              .select("id", F.coalesce("component", "id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select("id", F.col("label").alias("cluster_id"), "cluster_size"))

@@ -9,9 +9,6 @@ partition or bucket count, not by the data).
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,21 +72,22 @@ def assign_ids(df: DataFrame, order_col: str, start: int, name: str = "id") -> D
     return ranked.withColumn(name, F.lit(start + 1).cast("long") + F.col("_rank")).drop("_rank")
 
 
-def quantile_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
-    """Approximate cut points splitting ``col`` into ``buckets`` even ranges."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.approxQuantile(col, probs, 0.001)
-    return sorted(set(b for b in bounds if b is not None))
+ROWS_PER_RANGE = 1_000_000
+
+
+def even_ranges(df: DataFrame, col: str, least: int = 1) -> tuple[int, int, int]:
+    """(low, high, n): ``n`` equally wide ranges over an evenly spread integer column.
+
+    Their number grows with the rows, so a range stays small enough for one task.
+    """
+    low, high, rows = df.agg(F.min(col), F.max(col), F.count(col)).first()
+    return (0, 1, 1) if low is None else (low, high + 1, max(least, rows // ROWS_PER_RANGE + 1))
 
 
-def range_bucket(col: str | Column, bounds: list[float]) -> Column:
-    """Index of the range a value falls in, given sorted cut points."""
-    c = F.col(col) if isinstance(col, str) else col
-    if not bounds:
-        return F.lit(0)
-    return reduce(add, [F.when(c >= F.lit(b), 1).otherwise(0) for b in bounds])
+def range_bucket(col: str, ranges: tuple[int, int, int]) -> Column:
+    """Index of the range a value falls in; its cost doesn't depend on their number."""
+    low, high, n = ranges
+    return F.width_bucket(F.col(col).cast("double"), F.lit(float(low)), F.lit(float(high)), F.lit(n))
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out: str,
@@ -100,9 +98,8 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out: str,
     within a range a window computes it; across ranges a table of one maximum
     per range supplies what came before.  ``order_col`` must be unique.
     """
-    n = buckets or default_partitions(df.sparkSession)
-    bounds = quantile_bounds(df, order_col, n)
-    b = df.withColumn("_b", range_bucket(order_col, bounds))
+    ranges = even_ranges(df, order_col, buckets or default_partitions(df.sparkSession))
+    b = df.withColumn("_b", range_bucket(order_col, ranges))
     local = Window.partitionBy("_b").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     per_bucket = b.groupBy("_b").agg(F.max(value_col).alias("_bmax"))
@@ -115,15 +112,15 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out: str,
 
 
 def last_before(df: DataFrame, key: str, order_col: str, value_col: str, out: str,
-                bounds: list[float]) -> DataFrame:
+                ranges: tuple[int, int, int]) -> DataFrame:
     """``out`` = the last non-NULL ``value_col`` before each row of its key.
 
     "Before" is by ``order_col`` (unique within a key).  A hot key is split
-    into ranges of ``order_col`` (``bounds``): a window finds the last value
+    into ranges of ``order_col``: a window finds the last value
     inside the row's range, and a small table with one entry per key and
     range carries the last value of earlier ranges.
     """
-    b = df.withColumn("_b", range_bucket(order_col, bounds))
+    b = df.withColumn("_b", range_bucket(order_col, ranges))
     local = Window.partitionBy(key, "_b").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     ends = (b.groupBy(key, "_b")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawspark.functions import email_key
@@ -13,11 +12,12 @@ def distinct_adopters_per_pet(adoptions: DataFrame, lg_k: int = 12) -> DataFrame
     """Per pet: exact request count and an HLL estimate of distinct adopters.
 
     Each map task builds one mergeable sketch per pet, so the hot pet costs
-    one small sketch per task in the shuffle.  The estimate is capped by the
+    one small sketch per task in the shuffle.  Sketches skip empty strings, so
+    every e-mail gets a first character.  The estimate is capped by the
     exact request count.
     """
     keyed = (adoptions.where(F.col("pet_id").isNotNull())
-             .select("pet_id", email_key("adopter_email").alias("_who")))
+             .select("pet_id", F.concat(F.lit("="), email_key("adopter_email")).alias("_who")))
     agg = keyed.groupBy("pet_id").agg(F.count(F.lit(1)).alias("n_requests"),
                                       F.hll_sketch_agg("_who", lg_k).alias("_sketch"))
     return agg.select("pet_id", "n_requests",
@@ -41,30 +41,10 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01,
                   count_name: str = "est_n") -> DataFrame:
     """Keys holding at least ``share`` of all non-NULL rows, with their counts.
 
-    A key with that share overall has at least that share inside some
-    partition, so each partition proposes only its locally frequent keys (at
-    most 1/share of them).  The candidate list is therefore bounded by
-    partitions / share rows and is broadcast for one exact counting pass;
-    nothing proportional to the number of distinct keys is shuffled.
+    A grouped count combines inside each map task, so a hot key costs one row
+    per task.  Counts are exact.
     """
-    keys = df.select(F.col(key).cast("long").alias(key)).where(F.col(key).isNotNull())
-
-    def local_candidates(batches):
-        counts, total = None, 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf[key].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is not None and total:
-            frequent = counts[counts >= share * total]
-            yield pd.DataFrame({key: frequent.index.astype("int64")})
-
-    candidates = (keys.mapInPandas(local_candidates, f"{key} long").distinct()
-                  .withColumn("_cand", F.lit(True)))
-    tallied = (keys.join(F.broadcast(candidates), key, "left")
-               .groupBy(F.when(F.col("_cand"), F.col(key)).alias(key))
-               .agg(F.count(F.lit(1)).alias(count_name)))
-    everything = Window.partitionBy(F.lit(0))
-    return (tallied.withColumn("_total", F.sum(count_name).over(everything))
-            .where(F.col(key).isNotNull() & (F.col(count_name) >= F.col("_total") * share))
-            .select(key, count_name))
+    rows = df.where(F.col(key).isNotNull())
+    least = rows.count() * share
+    return (rows.groupBy(F.col(key).cast("long").alias(key)).agg(F.count(F.lit(1)).alias(count_name))
+            .where(F.col(count_name) >= least))

@@ -23,8 +23,9 @@ from pawspark.sources.tables import load_table
 
 
 def _feed(spark: SparkSession, root: str, op: str | None = None) -> DataFrame:
-    changes = feed.distinct_changes(load_table(spark, root, "changes"))
-    return changes if op is None else changes.where(F.col("op") == op)
+    # Copies are identical, so the filter can come first and reach the scan.
+    changes = load_table(spark, root, "changes")
+    return feed.distinct_changes(changes if op is None else changes.where(F.col("op") == op))
 
 
 def _uploads(spark: SparkSession, root: str) -> DataFrame:
