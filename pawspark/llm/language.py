@@ -57,10 +57,10 @@ class CodeModel:
         self.languages = sorted(set(labels))
         self.codes = codewords(len(self.languages))
         wanted = self.codes[[self.languages.index(x) for x in labels]]
-        x = features.astype(np.float64)
-        inverse = np.linalg.inv(x @ x.T + RIDGE * len(x) / 100 * np.eye(len(x)))
+        x = features
+        inverse = np.linalg.inv((x @ x.T).astype(np.float64) + RIDGE * len(x) / 100 * np.eye(len(x)))
         alpha = inverse @ wanted
-        self.weights = (x.T @ alpha).astype(np.float32)
+        self.weights = x.T @ alpha.astype(np.float32)
         left_out = wanted - alpha / np.diag(inverse)[:, None]
         self.trust = np.clip((left_out * wanted > 0).mean(axis=0), 0.01, 1)
 
@@ -89,11 +89,12 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     chosen = top_k_per_group(rows.select(F.col(key).alias("k"), F.col(lang).alias("l")), ["l"],
                              [F.xxhash64(F.col("k").cast("string")), F.col("k")],
                              max(1, sample_rows // names)).select("k").distinct()
-    vectors = F.pandas_udf(lambda t: pd.Series([ngram_features(x) for x in t]), "array<float>")
+    vectors = F.pandas_udf(lambda t: pd.Series([ngram_features(x).tobytes() for x in t]), "binary")
     # The sample has at most sample_rows keys, so it may be broadcast.
     found = (rows.join(F.broadcast(chosen), F.col(key) == F.col("k"))
              .select(F.col(lang).alias("l"), vectors(text).alias("x")).toPandas())
-    return CodeModel(np.stack(found["x"].to_numpy()), found["l"].tolist())
+    features = np.frombuffer(b"".join(found.pop("x")), np.float32).reshape(-1, FEATURES)
+    return CodeModel(features, found["l"].tolist())
 
 
 def predict(model: CodeModel | None, text: str) -> Column:
