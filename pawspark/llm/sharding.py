@@ -63,21 +63,21 @@ def _cuts(rows: DataFrame, parts: dict[int, int]) -> list[tuple[int, int, int]]:
         spec = [(n, dim, lo, (hi - lo) // BUCKETS + 1) for n, (dim, lo, hi, _, _) in open_.items()]
         looking = rows.sparkSession.createDataFrame(spec, "node long, dim int, lo long, step long")
         value = F.get("at", F.col("dim"))
-        sums: dict[int, dict[int, int]] = {n: {} for n in open_}
+        sums: dict[int, dict[int, tuple[int, int]]] = {n: {} for n in open_}
         for r in (rows.join(F.broadcast(looking), "node")
-                  .select("node", "size", value.alias("v"), "lo", "step")
-                  .withColumn("b", F.expr("(v - lo) div step"))
-                  .where((F.col("b") >= 0) & (F.col("b") < BUCKETS))
-                  .groupBy("node", "b").agg(F.sum("size").alias("s")).collect()):
-            sums[r["node"]][r["b"]] = r["s"]
+                  .select("node", "size", value.alias("v"), "lo", "step").where("v >= lo")
+                  .withColumn("b", F.expr("(v - lo) div step")).where(F.col("b") < BUCKETS)
+                  .groupBy("node", "b").agg(F.sum("size").alias("s"), F.count("size").alias("n")).collect()):
+            sums[r["node"]][r["b"]] = r["s"], r["n"]
         for n, dim, lo, step in spec:
             want, below = open_[n][3], 0
             for b in sorted(sums[n]):
-                if below + sums[n][b] >= want:
+                inside, documents = sums[n][b]
+                if below + inside >= want:
                     break
-                below += sums[n][b]
-            start, inside = lo + b * step, sums[n][b]
-            if step == 1 or inside <= TOLERANCE * open_[n][4]:
+                below += inside
+            start = lo + b * step
+            if step == 1 or documents == 1 or inside <= TOLERANCE * open_[n][4]:
                 nearer = start if want - below < below + inside - want else start + step
                 done.append((n, dim, nearer))
                 del open_[n]
