@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +108,34 @@ def test_mix_meets_targets(spark, small, odd_documents):
     assert mixing.mix_sources(odd_documents.limit(0)).count() == 0
 
 
+def test_near_lines_form_the_groups_of_all_pairs(spark):
+    # Made-up lines: drifting copies of a few sentences, each made from the last by changing a word.
+    rng, norms = random.Random(5), []
+    for _ in range(6):
+        words = [rng.choice(["sun", "moon", "river", "stone", "cloud", "tree", "bird", "wolf"]) for _ in range(120)]
+        for _ in range(25):
+            norms.append(" ".join(words))
+            words[rng.randrange(120)] = rng.choice(["fish", "rain", "snow", "wind"])
+    norms = sorted(set(norms))
+    lines = spark.createDataFrame(list(enumerate(norms)), "line long, norm string")
+    prints = dict(line_dedup.line_fingerprints(lines).collect())
+    near = [(a, b) for a in prints for b in prints if a < b
+            and bin((prints[a] ^ prints[b]) & (1 << 64) - 1).count("1") <= 2
+            and duckdb.execute("SELECT levenshtein(?, ?)", [norms[a], norms[b]]).fetchone()[0]
+            <= 0.2 * max(len(norms[a]), len(norms[b]))]
+    found = [tuple(r) for r in line_dedup.near_line_links(lines).collect()]
+
+    def groups(links):
+        group = {n: n for n in prints}
+        for a, b in links:
+            old, new = group[a], group[b]
+            group = {n: new if g == old else g for n, g in group.items()}
+        return {frozenset(n for n in group if group[n] == g) for g in group.values()}
+
+    assert len(near) > 20
+    assert groups(found) == groups(near)
+
+
 def test_near_lines_keep_their_first_occurrence(spark, odd_documents):
     words = "the quick brown fox jumps over a lazy dog while seventeen other animals watch from behind the old fence"
     rows = [(1, f"Start\n{words}"), (2, f"{words.upper()} 12!\nown line of the second document here"), (3, None), (4, "Start")]
