@@ -206,7 +206,7 @@ def insert_users(users: DataFrame, candidates: DataFrame,
     """Insert staff accounts unless the e-mail is taken (exact text).
 
     ``candidates`` has seq, name, email, password_hash and optionally
-    created_at.  Among valid candidates of one free e-mail the lowest seq
+    created_at (the current time if there is no such column).  Among valid candidates of one free e-mail the lowest seq
     wins; the rest conflict.  Returns (users, outcomes[seq, email, outcome, id]).
     """
     invalid = _any([F.col("name").isNull(), F.col("email").isNull(),
@@ -223,7 +223,7 @@ def insert_users(users: DataFrame, candidates: DataFrame,
     applied = assign_ids(screened.where(F.col("outcome") == "applied"), "seq",
                          last_id(users, issued))
     created = (F.col("created_at") if "created_at" in candidates.columns
-               else F.lit(None).cast("timestamp_ntz"))
+               else F.localtimestamp())
     new_rows = applied.select("id", "name", "email", "password_hash",
                               created.alias("created_at"))
     outcomes = screened.select("seq", "email", "outcome").join(

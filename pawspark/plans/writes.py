@@ -32,13 +32,19 @@ def _uploads(spark: SparkSession, root: str) -> DataFrame:
     return feed.distinct_uploads(load_table(spark, root, "uploads"))
 
 
+def _last_ids(**tables: DataFrame) -> dict[str, int]:
+    """The highest id of each table, taken before rows are deleted."""
+    return {name: ch.last_id(table) for name, table in tables.items()}
+
+
 def submit_adoption_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Admit, validate, number and append public requests as pending."""
     out = out or new_run_dir(spark, "submit_adoption_requests")
     adoptions, pets = load_table(spark, root, "adoptions"), load_table(spark, root, "pets")
     new_adoptions, outcomes = ch.submit_requests(adoptions, pets, _feed(spark, root, "submit_request"))
     written = write_parquet(outcomes, f"{out}/outcomes")
-    snapshots.publish(spark, f"{out}/tables", 1, {"adoptions": new_adoptions})
+    snapshots.publish(spark, f"{out}/tables", 1, {"adoptions": new_adoptions},
+                      {"adoptions": max(ch.last_id(adoptions), written.agg(F.max("id")).first()[0] or 0)})
     return written
 
 
@@ -50,7 +56,8 @@ def decide_adoption_requests(spark: SparkSession, root: str, out: str | None = N
     new_adoptions, new_pets, outcomes = ch.decide_requests(adoptions, pets,
                                                            _feed(spark, root, "set_status"))
     written = write_parquet(outcomes, f"{out}/outcomes")
-    snapshots.publish(spark, f"{out}/tables", 1, {"pets": new_pets, "adoptions": new_adoptions})
+    snapshots.publish(spark, f"{out}/tables", 1, {"pets": new_pets, "adoptions": new_adoptions},
+                      _last_ids(pets=pets, adoptions=adoptions))
     return written
 
 
@@ -70,21 +77,21 @@ def create_pets(spark: SparkSession, root: str, out: str | None = None) -> DataF
 def edit_pets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply edit forms as full overwrites; returns the whole new pets table."""
     out = out or new_run_dir(spark, "edit_pets")
-    new_pets, outcomes = ch.edit_pets(load_table(spark, root, "pets"),
-                                      _feed(spark, root, "update_pet"), _uploads(spark, root))
+    pets = load_table(spark, root, "pets")
+    new_pets, outcomes = ch.edit_pets(pets, _feed(spark, root, "update_pet"), _uploads(spark, root))
     write_parquet(outcomes, f"{out}/outcomes")
-    snapshots.publish(spark, f"{out}/tables", 1, {"pets": new_pets})
+    snapshots.publish(spark, f"{out}/tables", 1, {"pets": new_pets}, _last_ids(pets=pets))
     return snapshots.read_snapshot(spark, f"{out}/tables", "pets")
 
 
 def delete_pets_cascade(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Delete pets with all their requests; both tables published together."""
     out = out or new_run_dir(spark, "delete_pets_cascade")
-    new_pets, new_adoptions, outcomes = ch.delete_pets(
-        load_table(spark, root, "pets"), load_table(spark, root, "adoptions"),
-        _feed(spark, root, "delete_pet"))
+    pets, adoptions = load_table(spark, root, "pets"), load_table(spark, root, "adoptions")
+    new_pets, new_adoptions, outcomes = ch.delete_pets(pets, adoptions, _feed(spark, root, "delete_pet"))
     written = write_parquet(outcomes, f"{out}/outcomes")
-    snapshots.publish(spark, f"{out}/tables", 1, {"pets": new_pets, "adoptions": new_adoptions})
+    snapshots.publish(spark, f"{out}/tables", 1, {"pets": new_pets, "adoptions": new_adoptions},
+                      _last_ids(pets=pets, adoptions=adoptions))
     return written
 
 
@@ -134,8 +141,8 @@ def publish_table_snapshots(spark: SparkSession, root: str, target: str | None =
                             batch_id: int = 1) -> DataFrame:
     """Publish pets and adoptions as one batch; report what readers see."""
     target = target or new_run_dir(spark, "publish_table_snapshots")
-    snapshots.publish(spark, target, batch_id, {"pets": load_table(spark, root, "pets"),
-                                                "adoptions": load_table(spark, root, "adoptions")})
+    tables = {name: load_table(spark, root, name) for name in ("pets", "adoptions")}
+    snapshots.publish(spark, target, batch_id, tables, _last_ids(**tables))
     seen = snapshots.latest_batch(spark, target)
     meta = snapshots.read_meta(spark, target, seen)
     return spark.createDataFrame([(n, seen, meta[n][0]) for n in ("pets", "adoptions")],

@@ -18,18 +18,28 @@ from pyspark.sql import functions as F
 from pawspark.schema import TABLES
 
 
+COMMIT = "stream string, stream_batch long"
+
+
 def _commits(spark: SparkSession, target: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{target}/commits")
-    except AnalysisException:
+        return spark.read.schema(f"{COMMIT}, batch_id long").parquet(f"{target}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def committed_batches(spark: SparkSession, target: str) -> list[int]:
+def is_committed(spark: SparkSession, target: str, batch_id: int) -> bool:
     commits = _commits(spark, target)
-    if commits is None:
-        return []
-    return sorted(r[0] for r in commits.select("batch_id").distinct().collect())
+    return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def has_applied(spark: SparkSession, target: str, stream: str, stream_batch: int) -> bool:
+    """Whether a published batch already holds this micro-batch of this stream."""
+    commits = _commits(spark, target)
+    return commits is not None and not commits.where(
+        (F.col("stream") == stream) & (F.col("stream_batch") == stream_batch)).isEmpty()
 
 
 def latest_batch(spark: SparkSession, target: str) -> int | None:
@@ -64,21 +74,25 @@ def read_meta(spark: SparkSession, target: str, batch_id: int | None = None) ->
 
 
 def publish(spark: SparkSession, target: str, batch_id: int, tables: dict[str, DataFrame],
-            last_ids: dict[str, int] | None = None) -> bool:
+            last_ids: dict[str, int], source: tuple[str, int] | None = None) -> bool:
     """Write ``tables`` as batch ``batch_id`` and commit it; False if the
-    batch was already committed (nothing is written then)."""
-    if batch_id in committed_batches(spark, target):
+    batch was already committed (nothing is written then).
+
+    ``last_ids`` names the highest id ever issued for each table, rows deleted
+    since included, so that no id is used again.  ``source`` is the stream and
+    its micro-batch that the tables come from.
+    """
+    if is_committed(spark, target, batch_id):
         return False
     base = batch_dir(target, batch_id)
     counts = {}
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{base}/{name}.parquet")
         counts[name] = spark.read.parquet(f"{base}/{name}.parquet").count()
-    last_ids = last_ids or {}
     meta = spark.createDataFrame(
-        [(n, counts[n], last_ids.get(n)) for n in tables],
+        [(n, counts[n], last_ids[n]) for n in tables],
         "table_name string, row_count long, last_id long")
     meta.coalesce(1).write.mode("overwrite").parquet(f"{base}/_meta")
-    spark.createDataFrame([(batch_id,)], "committed int").coalesce(1).write.mode(
+    spark.createDataFrame([source or (None, None)], COMMIT).coalesce(1).write.mode(
         "overwrite").parquet(f"{target}/commits/batch_id={batch_id}")
     return True

@@ -6,7 +6,9 @@ import datetime as dt
 
 from pawspark.operators import changes as ch
 from pawspark.operators import quality
+from pawspark.plans import writes
 from pawspark.schema import ADOPTIONS, CHANGES, PETS, UPLOADS, USERS
+from pawspark.sources import snapshots
 
 T0 = dt.datetime(2025, 10, 1)
 
@@ -115,3 +117,24 @@ def test_staff_insert_first_row_wins_exact_case(spark):
     assert got == {1: ("conflict", None), 2: ("applied", 5), 3: ("applied", 6),
                    4: ("conflict", None), 5: ("invalid", None)}
     assert new_users.count() == 3
+
+
+def test_deleted_ids_are_not_issued_again(spark, scratch):
+    pets = _pets(spark, [(1, "available", 3, "x", True), (9, "available", 3, "x", True)])
+    changes = spark.createDataFrame([_change(1, "delete_pet", 9)], CHANGES)
+    for name, table in (("pets", pets), ("changes", changes), ("adoptions", spark.createDataFrame([], ADOPTIONS))):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    writes.delete_pets_cascade(spark, scratch, f"{scratch}/out")
+    left = snapshots.read_snapshot(spark, f"{scratch}/out/tables", "pets")
+    issued = snapshots.read_meta(spark, f"{scratch}/out/tables")["pets"][1]
+    creates = spark.createDataFrame([_change(2, "create_pet", name="New", species="cat")], CHANGES)
+    _, outcomes = ch.create_pets(left, creates, spark.createDataFrame([], UPLOADS), issued)
+    assert [r.id for r in left.collect()] == [1]
+    assert outcomes.first().id == 10
+
+
+def test_new_accounts_without_a_date_get_the_current_time(spark):
+    users = spark.createDataFrame([], USERS)
+    rows = spark.createDataFrame([(1, "Ana", "ana@x", "hash")], "seq long, name string, email string, password_hash string")
+    added, _ = ch.insert_users(users, rows)
+    assert added.first().created_at is not None

@@ -41,17 +41,30 @@ def test_bootstrap_twice_is_a_no_op(spark, tiny, scratch):
 
 def test_snapshot_reader_never_sees_uncommitted_batch(spark, tiny, scratch):
     pets, adoptions = load_table(spark, tiny, "pets"), load_table(spark, tiny, "adoptions")
-    assert snapshots.publish(spark, scratch, 1, {"pets": pets, "adoptions": adoptions})
+    ids = {"pets": 10**6, "adoptions": 10**6}
+    assert snapshots.publish(spark, scratch, 1, {"pets": pets, "adoptions": adoptions}, ids)
     # A batch that stopped before its commit marker: tables written, no marker.
     pets.limit(3).write.parquet(f"{snapshots.batch_dir(scratch, 2)}/pets.parquet")
     assert snapshots.latest_batch(spark, scratch) == 1
     assert snapshots.read_snapshot(spark, scratch, "pets").count() == pets.count()
     # Its retry completes it; repeating a completed batch does nothing.
-    assert snapshots.publish(spark, scratch, 2, {"pets": pets.limit(5), "adoptions": adoptions})
-    assert not snapshots.publish(spark, scratch, 2, {"pets": pets, "adoptions": adoptions})
+    assert snapshots.publish(spark, scratch, 2, {"pets": pets.limit(5), "adoptions": adoptions}, ids)
+    assert not snapshots.publish(spark, scratch, 2, {"pets": pets, "adoptions": adoptions}, ids)
     assert snapshots.read_snapshot(spark, scratch, "pets").count() == 5
 
 
+def test_json_bodies_are_one_strict_object(spark):
+    # Made-up bodies; the name each should give, or False where the body can't be parsed.
+    bodies = {'{"name":"x"} trailing': False, "{'name':'x'}": False, '{"name":"a\nb"}': False,
+              '{"name":"x"}] x': False, '{"name":"x"}} x': False, '{"name":"x"},{"name":"y"}': False,
+              "[1]": False, "null": False, "": False, "{}": None, ' {"name":" y "} ': " y ",
+              '{"name":12345678901234567890.12}': "12345678901234567890.12", '{"name":0}': "0",
+              '{"name":"a","name":"b"}': "b", '{"Name":"x"}': None}
+    posts = spark.createDataFrame([("application/json", b) for b in bodies], "content_type string, body string")
+    got = {r.body: r.name if r.parsed else False for r in forms.parse_bodies(posts).collect()}
+    assert got == bodies
+
+
 def test_jdbc_ranges_cover_every_id_once(spark, small):
     adoptions = load_table(spark, small, "adoptions")
     ids = adoptions.select("id").unionByName(
