@@ -108,6 +108,14 @@ def test_mix_meets_targets(spark, small, odd_documents):
     assert mixing.mix_sources(odd_documents.limit(0)).count() == 0
 
 
+def _similar_pairs(norms):
+    """All (a, b) with a < b whose lines are similar, by comparing every two lines."""
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT unnest(range(len($1))) AS i, unnest($1) AS n", [norms])
+    return con.execute("SELECT a.i, b.i FROM t a JOIN t b ON a.i < b.i WHERE levenshtein(a.n, b.n)"
+                       " <= 0.2 * greatest(length(a.n), length(b.n))").fetchall()
+
+
 def test_near_lines_form_the_groups_of_all_pairs(spark):
     # Made-up lines: drifting copies of a few sentences, each made from the last by changing a word.
     rng, norms = random.Random(5), []
@@ -118,15 +126,11 @@ def test_near_lines_form_the_groups_of_all_pairs(spark):
             words[rng.randrange(120)] = rng.choice(["fish", "rain", "snow", "wind"])
     norms = sorted(set(norms))
     lines = spark.createDataFrame(list(enumerate(norms)), "line long, norm string")
-    prints = dict(line_dedup.line_fingerprints(lines).collect())
-    near = [(a, b) for a in prints for b in prints if a < b
-            and bin((prints[a] ^ prints[b]) & (1 << 64) - 1).count("1") <= 2
-            and duckdb.execute("SELECT levenshtein(?, ?)", [norms[a], norms[b]]).fetchone()[0]
-            <= 0.2 * max(len(norms[a]), len(norms[b]))]
+    near = _similar_pairs(norms)
     found = [tuple(r) for r in line_dedup.near_line_links(lines).collect()]
 
     def groups(links):
-        group = {n: n for n in prints}
+        group = {n: n for n in range(len(norms))}
         for a, b in links:
             old, new = group[a], group[b]
             group = {n: new if g == old else g for n, g in group.items()}
@@ -136,6 +140,27 @@ def test_near_lines_form_the_groups_of_all_pairs(spark):
     assert groups(found) == groups(near)
 
 
+def test_ordinary_near_lines_are_found(spark):
+    # Made-up lines of 5 to 40 words, each with a copy in which about every tenth word is another.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(rng.choice([2, 3, 3, 4, 5, 6, 8, 10])))
+    norms = []
+    for i in range(200):
+        words = [word() for _ in range(5 + i % 36)]
+        norms.append(" ".join(words))
+        for at in rng.sample(range(len(words)), max(1, len(words) // 10)):
+            words[at] = word()
+        norms.append(" ".join(words))
+    # Without spaces between words.
+    run = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(40))
+    norms += [run, run[:20] + "猫" + run[21:]]
+    near = set(_similar_pairs(norms))
+    lines = spark.createDataFrame(list(enumerate(norms)), "line long, norm string")
+    found = {(min(r), max(r)) for r in line_dedup.near_line_links(lines).collect()}
+    assert len(near) > 150 and (400, 401) in near
+    assert found <= near and len(found) >= 0.98 * len(near) and (400, 401) in found
+
+
 def test_near_lines_keep_their_first_occurrence(spark, odd_documents):
     words = "the quick brown fox jumps over a lazy dog while seventeen other animals watch from behind the old fence"
     rows = [(1, f"Start\n{words}"), (2, f"{words.upper()} 12!\nown line of the second document here"), (3, None), (4, "Start")]
