@@ -170,6 +170,14 @@ def test_near_lines_keep_their_first_occurrence(spark, odd_documents):
     assert line_dedup.drop_repeated_lines(odd_documents).count() == odd_documents.count()
 
 
+def test_short_lines_of_many_documents_go(spark):
+    docs = spark.createDataFrame([(i, f"All rights reserved.\n---\nPage {i}\nStart" if i < 3 else f"ALL rights reserved\n---\nPage {i}")
+                                  for i in range(6)], "doc_id long, text string")
+    got = {r.doc_id: r.clean_text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {0: "All rights reserved.\n---\nPage 0\nStart", 1: "---\nPage 1\nStart", 2: "---\nPage 2\nStart",
+                   3: "---\nPage 3", 4: "---\nPage 4", 5: "---\nPage 5"}
+
+
 def test_url_rules_and_templates(spark):
     urls = {"http://A.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
             "http://x.net/fr": ("x.net", "/fr", "net/", "block"), "http://x.net": ("x.net", "", None, "allow"),
