@@ -2,8 +2,9 @@
 
 A host's paths form a tree of segments.  Digits become ``#``, a place with many
 different segments becomes a wildcard, and sibling branches whose labelled pages
-are blocked about equally often are merged.  A template is rejected when its
-labelled pages are nearly all blocked, smoothed so that a few labels don't decide.
+are bad about equally often are merged.  Labels come from what the pages say, so
+they reach hosts that no rule names.  A template is rejected when its labelled
+pages are nearly all bad, smoothed so that a few labels don't decide.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawspark.llm.expressions import ascii_lower
+from pawspark.llm.expressions import ascii_lower, once
 from pawspark.session import staged
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -19,6 +20,9 @@ DEPTH = 4               # segments told apart; all that follow are one wildcard
 VARIABLE = 20           # so many different segments make a place a wildcard
 SMOOTHING = 5.0         # labelled pages that the overall share counts as
 REJECT = 0.9
+BAD_WORDS = r"(?i)\b(casinos?|bets|betting|poker|jackpots?|pills|viagra|porn)\b"
+SYMBOLS = 0.1           # share of a text's characters above which it is junk
+_UNSEEN = r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&#?\w+;"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -39,15 +43,23 @@ def matching_rule(rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def with_label(pages: DataFrame, html: str = "html") -> DataFrame:
+    """Add ``bad``: whether the visible text has bad words or is junk; NULL without text."""
+    seen = once(pages, "_seen", F.regexp_replace(F.col(html), _UNSEEN, " "))
+    symbols = F.length(F.regexp_replace("_seen", r"[\p{L}\p{M}\p{N}\s]+", ""))
+    bad = F.col("_seen").rlike(BAD_WORDS) | (symbols > SYMBOLS * F.length("_seen"))
+    return seen.withColumn("bad", F.when(F.trim("_seen") != "", bad)).drop("_seen")
+
+
 def template_purity(shapes: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(host, shape, purity): the smoothed blocked share of each shape's template.
+    """(host, shape, purity): the smoothed bad share of each shape's template.
 
-    ``shapes`` holds host, shape, labelled and blocked, one row per distinct shape.
+    ``shapes`` holds host, shape, labelled and bad, one row per distinct shape.
     """
-    total = shapes.agg(F.sum("labelled"), F.sum("blocked")).first()
+    total = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
     overall = (total[1] or 0) / max(1, total[0] or 0)
-    smooth = lambda: (F.col("blocked") + SMOOTHING * overall) / (F.col("labelled") + SMOOTHING)
-    sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
+    smooth = lambda: (F.col("bad") + SMOOTHING * overall) / (F.col("labelled") + SMOOTHING)
+    sums = [F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")]
     tree = shapes.withColumn("node", F.lit(""))
     for level in range(1, depth + 1):
         tree = tree.withColumn("segment", F.coalesce(F.get(F.split("shape", "/"), F.lit(level)), F.lit("")))
@@ -63,19 +75,23 @@ def template_purity(shapes: DataFrame, depth: int = DEPTH) -> DataFrame:
     return tree.join(purity, ["host", "node"]).select("host", "shape", "purity")
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, url: str = "url",
+               html: str = "html") -> DataFrame:
     """``pages`` with host, path, rule, purity and verdict (``allow`` or ``block``).
 
-    The rule's verdict holds where a rule fits; those pages are the labels that
-    templates learn from.  A NULL url has an empty host and path; repeated rows
-    stay; columns of these names are replaced.
+    The rule's verdict holds where a rule fits, the template's elsewhere.  Templates
+    learn from the text in ``html``; without that column nothing is rejected by
+    template.  A NULL url has an empty host and path; repeated rows stay; columns
+    of these names are replaced.
     """
     rules = RULES if rules is None else rules
     shape = F.regexp_replace("path", r"[0-9]+", "#")
     placed = with_address(pages, url).withColumn("rule", matching_rule(rules)).withColumn("_shape", shape)
     ruling = F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], F.lit(None).cast("string"))
-    shapes = staged(placed.groupBy("host", F.col("_shape").alias("shape")).agg(
-        F.count("rule").alias("labelled"), F.count_if(ruling == "block").alias("blocked")), "url-shapes")
+    known = placed.select("host", F.col("_shape").alias("shape"),
+                          (F.col(html) if html in pages.columns else F.lit(None).cast("string")).alias("html"))
+    shapes = staged(with_label(known).groupBy("host", "shape").agg(
+        F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")), "url-shapes")
     templates = template_purity(shapes).withColumnsRenamed({"host": "_host", "shape": "_of"})
     found = placed.drop("purity").join(
         templates, (F.col("host") == F.col("_host")) & (F.col("_shape") == F.col("_of")), "left")
@@ -85,5 +101,5 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, url: str =
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every page's host, path, fitting rule and verdict."""
-    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url")
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
     return judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "purity")

@@ -188,3 +188,12 @@ def test_url_rules_and_templates(spark):
     got = {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages).collect()}
     assert got == urls
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_templates_without_a_rule_get_verdicts_of_their_own(spark):
+    # Made-up pages; no rule fits any of them.
+    rows = [(f"http://{host}.example.com/en/{i}", f"<p>{text} {i}</p><script>casino</script>")
+            for i in range(60) for host, text in (("win", "Best casino and free bets"), ("news", "The council met today"))]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string, html string"))
+    assert {tuple(r) for r in judged.select("host", "rule", "verdict").distinct().collect()} == {
+        ("win.example.com", None, "block"), ("news.example.com", None, "allow")}
