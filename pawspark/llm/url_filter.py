@@ -1,7 +1,7 @@
 """Judge page addresses by rules, and the rest by what their path templates are like.
 
-A host's paths form a tree of segments.  Digits become ``#``, a place with many
-different segments becomes a wildcard, and sibling branches whose labelled pages
+A host's paths form a tree of segments.  Digits become ``#``, the rare segments of
+a place with many different ones become a wildcard, and sibling branches whose labelled pages
 are bad about equally often are merged.  Labels come from what the pages say, so
 they reach hosts that no rule names.  A template is rejected when its labelled
 pages are nearly all bad, smoothed so that a few labels don't decide.
@@ -17,7 +17,7 @@ from pawspark.session import staged
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 DEPTH = 4               # segments told apart; all that follow are one wildcard
-VARIABLE = 20           # so many different segments make a place a wildcard
+VARIABLE = 20           # with more segments in a place, those of fewer pages than this are one wildcard
 SMOOTHING = 5.0         # labelled pages that the overall share counts as
 REJECT = 0.9
 BAD_WORDS = r"(?i)\b(casinos?|bets|betting|poker|jackpots?|pills|viagra|porn)\b"
@@ -54,7 +54,7 @@ def with_label(pages: DataFrame, html: str = "html") -> DataFrame:
 def template_purity(shapes: DataFrame, depth: int = DEPTH) -> DataFrame:
     """(host, shape, purity): the smoothed bad share of each shape's template.
 
-    ``shapes`` holds host, shape, labelled and bad, one row per distinct shape.
+    ``shapes`` holds host, shape, pages, labelled and bad, one row per distinct shape.
     """
     total = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
     overall = (total[1] or 0) / max(1, total[0] or 0)
@@ -63,12 +63,12 @@ def template_purity(shapes: DataFrame, depth: int = DEPTH) -> DataFrame:
     tree = shapes.withColumn("node", F.lit(""))
     for level in range(1, depth + 1):
         tree = tree.withColumn("segment", F.coalesce(F.get(F.split("shape", "/"), F.lit(level)), F.lit("")))
-        branches = tree.groupBy("host", "node", "segment").agg(*sums)
+        branches = tree.groupBy("host", "node", "segment").agg(F.sum("pages").alias("pages"), *sums)
         # Siblings with labels are alike if their smoothed shares round to the same tenth.
         alike = F.when(F.col("labelled") > 0, F.concat(F.lit("~"), F.round(smooth(), 1).cast("string")))
         places = branches.groupBy("host", "node").agg(F.count(F.lit(1)).alias("segments"))
         merged = branches.join(places, ["host", "node"]).select("host", "node", "segment", F.when(
-            F.col("segments") > VARIABLE, "*").otherwise(F.coalesce(alike, "segment")).alias("branch"))
+            (F.col("segments") > VARIABLE) & (F.col("pages") < VARIABLE), "*").otherwise(F.coalesce(alike, "segment")).alias("branch"))
         tree = staged(tree.join(merged, ["host", "node", "segment"])
                       .withColumn("node", F.concat_ws("/", "node", "branch")).drop("branch", "segment"), "url-tree")
     purity = tree.groupBy("host", "node").agg(*sums).select("host", "node", smooth().alias("purity"))
@@ -91,7 +91,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, url: str =
     known = placed.select("host", F.col("_shape").alias("shape"),
                           (F.col(html) if html in pages.columns else F.lit(None).cast("string")).alias("html"))
     shapes = staged(with_label(known).groupBy("host", "shape").agg(
-        F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")), "url-shapes")
+        F.count(F.lit(1)).alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")), "url-shapes")
     templates = template_purity(shapes).withColumnsRenamed({"host": "_host", "shape": "_of"})
     found = placed.drop("purity").join(
         templates, (F.col("host") == F.col("_host")) & (F.col("_shape") == F.col("_of")), "left")

@@ -197,3 +197,13 @@ def test_templates_without_a_rule_get_verdicts_of_their_own(spark):
     judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string, html string"))
     assert {tuple(r) for r in judged.select("host", "rule", "verdict").distinct().collect()} == {
         ("win.example.com", None, "block"), ("news.example.com", None, "allow")}
+
+
+def test_frequent_segments_stay_apart_on_hosts_with_many(spark):
+    # Made-up pages: one bad section of a host with many sections.
+    rows = [(f"http://a.example.com/{part}/{i}", f"<p>{text}</p>") for i in range(300)
+            for part, text in (("play", "casino"), *([("en", "news")] if i < 25 else []))]
+    rows += [(f"http://a.example.com/{'x' * n}/1", "<p>news</p>") for n in range(1, 25)]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string, html string"))
+    blocked = judged.where("verdict = 'block'").select("path").collect()
+    assert len(blocked) == 300 and all(r.path.startswith("/play/") for r in blocked)
