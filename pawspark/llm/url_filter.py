@@ -16,7 +16,6 @@ from pawspark.llm.expressions import ascii_lower, once
 from pawspark.session import staged
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-DEPTH = 4               # segments told apart; all that follow are one wildcard
 VARIABLE = 20           # with more segments in a place, those of fewer pages than this are one wildcard
 SMOOTHING = 5.0         # labelled pages that the overall share counts as
 REJECT = 0.9
@@ -51,17 +50,17 @@ def with_label(pages: DataFrame, html: str = "html") -> DataFrame:
     return seen.withColumn("bad", F.when(F.trim("_seen") != "", bad)).drop("_seen")
 
 
-def template_purity(shapes: DataFrame, depth: int = DEPTH) -> DataFrame:
+def template_purity(shapes: DataFrame) -> DataFrame:
     """(host, shape, purity): the smoothed bad share of each shape's template.
 
     ``shapes`` holds host, shape, pages, labelled and bad, one row per distinct shape.
     """
-    total = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
+    total = shapes.agg(F.sum("labelled"), F.sum("bad"), F.max(F.size(F.split("shape", "/")))).first()
     overall = (total[1] or 0) / max(1, total[0] or 0)
     smooth = lambda: (F.col("bad") + SMOOTHING * overall) / (F.col("labelled") + SMOOTHING)
     sums = [F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")]
     tree = shapes.withColumn("node", F.lit(""))
-    for level in range(1, depth + 1):
+    for level in range(1, total[2] or 0):
         tree = tree.withColumn("segment", F.coalesce(F.get(F.split("shape", "/"), F.lit(level)), F.lit("")))
         branches = tree.groupBy("host", "node", "segment").agg(F.sum("pages").alias("pages"), *sums)
         # Siblings with labels are alike if their smoothed shares round to the same tenth.

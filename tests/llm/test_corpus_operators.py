@@ -207,3 +207,12 @@ def test_frequent_segments_stay_apart_on_hosts_with_many(spark):
     judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string, html string"))
     blocked = judged.where("verdict = 'block'").select("path").collect()
     assert len(blocked) == 300 and all(r.path.startswith("/play/") for r in blocked)
+
+
+def test_templates_reach_the_last_segment(spark):
+    # Made-up pages that differ in their sixth segment only.
+    rows = [(f"http://a.example.com/a/b/c/d/e/{part}/{i}", f"<p>{text}</p>") for i in range(600)
+            for part, text in (("ads", "casino"), *([("news", "news")] if i < 30 else []))]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string, html string"))
+    blocked = judged.where("verdict = 'block'").select("path").collect()
+    assert len(blocked) == 600 and all("/ads/" in r.path for r in blocked)
