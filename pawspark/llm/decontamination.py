@@ -70,7 +70,7 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
                   gram: int = GRAM) -> tuple[DataFrame, DataFrame]:
     """(documents, occurrences).
 
-    Documents: row, key, n_words, n_hit (words inside any occurring window).
+    Documents: row, key, hash (of the text), n_words, n_hit (words inside any occurring window).
     Occurrences: row, item, once for each item with an occurring window.  NULL
     and empty texts have no words; repeated documents and items stay as they
     are; other columns are ignored.
@@ -78,7 +78,7 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     windows = item_windows(items, item, item_text, window)
     distinct = staged(windows.select("words").distinct().select(
         F.monotonically_increasing_id().alias("window"), "words"), "benchmark-windows")
-    keyed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    keyed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
 
     prints = _winnow(distinct, window, gram).select("window", F.explode("kept").alias("v"))
     prints = staged(prints.select("window", F.shiftright("v", 32).alias("print"), _place(F.col("v")).alias("at")),
@@ -100,7 +100,7 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     candidates = staged(hits.distinct().join(distinct, "window").groupBy("key").agg(
         F.collect_list(F.struct("window", "start", "words")).alias("candidates")), "contamination-hits")
     full = keyed.join(candidates.withColumnRenamed("key", "k"), F.col("key").eqNullSafe(F.col("k")), "left")
-    split = once(full.select("key", "text", "candidates"), "w", words("text")).drop("text")
+    split = once(full.select("key", "hash", "text", "candidates"), "w", words("text")).drop("text")
 
     def occurrences(c: Column) -> Column:
         last = F.size("w") - F.size(c["words"]) + 1
@@ -113,7 +113,7 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     found = once(split, "found", F.flatten(F.transform("candidates", occurrences)))
     covered = F.array_distinct(F.flatten(F.transform("found", lambda f: F.sequence(f["from"], f["to"]))))
     judged = staged(found.select(
-        F.monotonically_increasing_id().alias("row"), "key", F.size("w").cast("long").alias("n_words"),
+        F.monotonically_increasing_id().alias("row"), "key", "hash", F.size("w").cast("long").alias("n_words"),
         F.coalesce(F.when(F.size("found") > 0, F.size(covered)), F.lit(0)).cast("long").alias("n_hit"),
         F.array_distinct(F.transform("found", lambda f: f["window"])).alias("windows")), "contamination")
     owners = distinct.join(windows.distinct(), "words").select("window", "item")
@@ -125,11 +125,12 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id") -> DataFrame:
     """Documents without any benchmark window, all columns kept.
 
-    Documents that share a key go together if one of them is contaminated.
+    Documents that share a key, or have none, are judged one by one.
     """
     judged, _ = contamination(docs, items, key)
-    leaked = judged.where("n_hit > 0").select(F.col("key").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col(key).eqNullSafe(F.col("_leaked")), "left_anti")
+    leaked = judged.where("n_hit > 0").select(F.col("key").alias("_leaked"), F.col("hash").alias("_of")).distinct()
+    same = F.col(key).eqNullSafe(F.col("_leaked")) & (F.xxhash64("text") == F.col("_of"))
+    return docs.join(leaked, same, "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

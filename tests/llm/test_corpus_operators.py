@@ -44,6 +44,14 @@ def test_contamination_equals_window_lookup(spark, odd_documents):
     assert decontamination.drop_contaminated(odd_documents, bench).count() == odd_documents.count()
 
 
+def test_clean_documents_stay_beside_a_contaminated_one_of_their_key(spark):
+    passage = " ".join(f"w{c}" for c in "abcdefghijkl")
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    rows = [(key, text) for key in (None, 7) for text in (f"x {passage} y", "clean", None)]
+    kept = decontamination.drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(str(r) for r in rows if r[1] in ("clean", None))
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(400)]
