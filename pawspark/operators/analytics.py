@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawspark.functions import email_key
+from pawspark.operators.ordering import number_within
 
 
 def request_counts_per_pet(pets: DataFrame, adoptions: DataFrame) -> DataFrame:
@@ -96,3 +97,41 @@ def repeated_adopter_requests(adoptions: DataFrame) -> DataFrame:
            .agg(F.sort_array(F.collect_list("id")).alias("request_ids")))
     return repeated.join(ids, ["pet_id", "email_key"]).select(
         "pet_id", "email_key", "n", "request_ids")
+
+
+def stale_requests(adoptions: DataFrame, pets: DataFrame, days: int, now: str) -> DataFrame:
+    """Requests pending for more than ``days`` days although their pet is still available.
+
+    ``rank`` numbers each pet's requests, the oldest first.
+    """
+    report_time = F.lit(now).cast("timestamp_ntz")
+    old = adoptions.where((F.col("status") == "pending")
+                          & (F.timestamp_diff("MICROSECOND", F.col("created_at"), report_time) > days * 86_400_000_000))
+    open_pets = pets.where("status = 'available'").select(F.col("id").alias("pet_id"))
+    waiting = old.join(open_pets, "pet_id", "left_semi").select("pet_id", "id", "adopter_name", "adopter_email", "created_at")
+    ranked = number_within(waiting, "pet_id", [F.col("created_at"), F.col("id")], "rank")
+    return ranked.select("pet_id", "rank", "id", "adopter_name", "adopter_email", "created_at",
+                         F.timestamp_diff("DAY", F.col("created_at"), report_time).alias("days_pending"))
+
+
+def reservations_without_approval(pets: DataFrame, adoptions: DataFrame) -> DataFrame:
+    """Reserved pets that no approved request names, with the pending request filed first."""
+    pending = F.col("status") == "pending"
+    filed = F.struct(F.col("created_at").isNull().alias("undated"), "created_at", "id")
+    requests = adoptions.groupBy("pet_id").agg(
+        F.count_if(F.col("status") == "approved").alias("approved"), F.count_if(pending).alias("n_pending"),
+        F.min(F.when(pending, filed)).alias("first"))
+    reserved = pets.where("status = 'reserved'").select(F.col("id").alias("pet_id"), "name")
+    return (reserved.join(requests, "pet_id", "left").where("coalesce(approved, 0) = 0")
+            .select(F.col("pet_id").alias("id"), "name", F.coalesce("n_pending", F.lit(0)).cast("long").alias("n_pending"),
+                    F.col("first.id").alias("next_request_id")))
+
+
+def adoption_funnel(adoptions: DataFrame, pets: DataFrame) -> DataFrame:
+    """Requests by the month they were filed in and the pet's species: filed, approved, pets adopted."""
+    named = pets.select(F.col("id").alias("pet_id"), "species", F.col("status").alias("pet_status"))
+    approved = F.col("status") == "approved"
+    return (adoptions.join(named, "pet_id", "left")
+            .groupBy(F.trunc(F.to_date("created_at"), "MM").alias("month"), "species")
+            .agg(F.count(F.lit(1)).alias("n_filed"), F.count_if(approved).alias("n_approved"),
+                 F.count_distinct(F.when(approved & (F.col("pet_status") == "adopted"), F.col("pet_id"))).alias("n_pets_adopted")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawspark.functions import nz
@@ -100,6 +100,39 @@ def search_facet_counts(pets: DataFrame) -> DataFrame:
     return cube.where(keep).select(*cols, "n")
 
 
+FILTERS = ["species", "size", "gender"]
+
+
+def _filter_values(table: DataFrame) -> list[Column]:
+    """The search filters that a pet's own values make; '' stands for no filter."""
+    return [F.coalesce(table[c], F.lit("")) for c in FILTERS]
+
+
+def search_offers(pets: DataFrame, k: int = 6) -> DataFrame:
+    """The first k results of every catalog search that has any, keyed by its filters.
+
+    Each available pet stands under the up to eight searches that find it; every
+    search is cut to k rows before the shuffle.
+    """
+    choices = [F.array_distinct(F.array(v, F.lit(""))) for v in _filter_values(pets)]
+    keyed = available_pets(pets).select("id", "name", "created_at", *[v.alias(c) for c, v in zip(FILTERS, choices)])
+    for c in FILTERS:
+        keyed = keyed.withColumn(c, F.explode(c))
+    return top_k_per_group(keyed, FILTERS, newest_first_order(), k)
+
+
+def alternatives_for_requests(adoptions: DataFrame, pets: DataFrame, k: int = 6) -> DataFrame:
+    """(request_id, rank, pet_id, name): similar available pets for each request that
+    waits for a pet no longer available."""
+    offers = search_offers(pets, k).select(*FILTERS, F.struct("rank", F.col("id").alias("pet_id"), "name").alias("offer"))
+    lists = offers.groupBy(*FILTERS).agg(F.collect_list("offer").alias("offers"))   # k at most
+    taken = pets.where(~F.col("status").eqNullSafe(AVAILABLE))
+    per_pet = (taken.select("id", *[v.alias(c) for c, v in zip(FILTERS, _filter_values(taken))])
+               .join(lists, FILTERS).select(F.col("id").alias("pet_id"), "offers"))
+    waiting = adoptions.where("status = 'pending'").select(F.col("id").alias("request_id"), "pet_id")
+    return waiting.join(per_pet, "pet_id").select("request_id", F.inline("offers"))
+
+
 def requests_with_pets(adoptions: DataFrame, pets: DataFrame) -> DataFrame:
     """Requests that name an existing pet, with its name and species.
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pawspark.functions import age_invalid, over_limit
 from pawspark.operators.feed import gate_requests, normalize_pet_fields, screen_uploads
 from pawspark.operators.ordering import assign_ids
-from pawspark.schema import (ADOPTIONS, DEFAULT_IMAGE, LIMITS, PETS, REQUEST_FORM_FIELDS,
-                             REQUEST_STATUSES, UPLOAD_PREFIX, USERS)
+from pawspark.schema import (ADOPTIONS, DEFAULT_IMAGE, DEFAULTS, LIMITS, LOAD_TIME, PETS,
+                             REQUEST_FORM_FIELDS, REQUEST_STATUSES, TABLES, UPLOAD_PREFIX, USERS)
 from pawspark.session import checkpointed
 
 
@@ -52,6 +52,36 @@ def last_id(table: DataFrame, issued: int | None = None) -> int:
     return max(v for v in (found, issued, 0) if v is not None)
 
 
+def with_defaults(rows: DataFrame, table: str, load_time: Column) -> DataFrame:
+    """Add the columns of ``table`` (but its id) that ``rows`` leave out, with their defaults.
+
+    Only a missing column takes its default: a NULL that was supplied stays.  A
+    column without a default is NULL, and one that must not be NULL is an error.
+    """
+    defaults, absent = DEFAULTS[table], {}
+    for field in TABLES[table].fields:
+        if field.name == "id" or field.name in rows.columns:
+            continue
+        if not field.nullable:
+            raise ValueError(f"rows for {table} need a {field.name}")
+        value = defaults.get(field.name)
+        absent[field.name] = (load_time if value is LOAD_TIME else F.lit(value)).cast(field.dataType)
+    return rows.withColumns(absent)
+
+
+def load_rows(rows: DataFrame, table: str, order: str, issued: int, load_time: Column) -> DataFrame:
+    """Rows to store in an empty ``table``: defaults filled, ids after ``issued`` by ``order``.
+
+    ``order`` (unique) is kept beside the table's columns.  Of staff accounts with
+    one e-mail only the first is loaded.
+    """
+    if table == "users":
+        first = rows.groupBy("email").agg(F.min(order).alias(order))
+        rows = rows.join(first.select(order), order, "left_semi")
+    numbered = assign_ids(with_defaults(rows, table, load_time), order, issued)
+    return numbered.select(order, *TABLES[table].names)
+
+
 def with_uploads(changes: DataFrame, uploads: DataFrame) -> DataFrame:
     """Adds the screened photo of each change (verdict, stored path)."""
     screened = screen_uploads(uploads).select(
@@ -172,6 +202,28 @@ def apply_edits(pets: DataFrame, applied: DataFrame) -> DataFrame:
         else F.col(c) for c in PETS.names])
 
 
+def photos_in_use(pets: DataFrame, creates: DataFrame, edits: DataFrame, deletes: DataFrame,
+                  uploads: DataFrame) -> DataFrame:
+    """(path): what pets show after the creates, edits and deletes; a path can repeat."""
+    gone = deletes.select(F.col("target_id").alias("id"))
+    shown = edit_pets(pets, edits, uploads)[0].join(gone, "id", "left_anti")
+    new = with_uploads(creates, uploads).where(~pet_invalid())
+    return shown.select(F.col("image_url").alias("path")).union(new.select("upload_path")).where("path is not null")
+
+
+def unused_photos(pets: DataFrame, uploads: DataFrame, in_use: DataFrame) -> DataFrame:
+    """(path, size_bytes) of stored photo files that are not ``in_use``.
+
+    Files are known from accepted uploads, and from pets that show one.
+    """
+    stored = screen_uploads(uploads).where("verdict = 'accepted'").join(uploads.select("seq", "size_bytes"), "seq").select(
+        F.concat(F.lit(UPLOAD_PREFIX), F.col("stored_name")).alias("path"), "size_bytes")
+    shown = pets.where(F.startswith("image_url", F.lit(UPLOAD_PREFIX))).select(
+        F.col("image_url").alias("path"), F.lit(None).cast("long").alias("size_bytes"))
+    known = stored.union(shown).groupBy("path").agg(F.max("size_bytes").alias("size_bytes"))
+    return known.join(in_use, "path", "left_anti")
+
+
 def edit_pets(pets: DataFrame, edits: DataFrame,
               uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Full overwrites by id. Returns (pets, outcomes[seq, outcome])."""

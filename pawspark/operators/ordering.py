@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawspark.session import default_partitions, staged
+from pawspark.session import staged
 
 # created_at descending with NULL first, then id descending (a total order).
 NEWEST_FIRST = [("created_at", True, True), ("id", True, False)]
@@ -72,55 +72,43 @@ def assign_ids(df: DataFrame, order_col: str, start: int, name: str = "id") -> D
     return ranked.withColumn(name, F.lit(start + 1).cast("long") + F.col("_rank")).drop("_rank")
 
 
-ROWS_PER_RANGE = 1_000_000
+def _in_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """Rows sorted by ``order`` and written once, with ``_b``, the number of their range.
 
-
-def even_ranges(df: DataFrame, col: str, least: int = 1) -> tuple[int, int, int]:
-    """(low, high, n): ``n`` equally wide ranges over an evenly spread integer column.
-
-    Their number grows with the rows, so a range stays small enough for one task.
+    The ranges are the partitions of Spark's range sort, cut where the rows are, so
+    they hold about as many rows each however the values are spread.
     """
-    low, high, rows = df.agg(F.min(col), F.max(col), F.count(col)).first()
-    return (0, 1, 1) if low is None else (low, high + 1, max(least, rows // ROWS_PER_RANGE + 1))
-
-
-def range_bucket(col: str, ranges: tuple[int, int, int]) -> Column:
-    """Index of the range a value falls in; its cost doesn't depend on their number."""
-    low, high, n = ranges
-    return F.width_bucket(F.col(col).cast("double"), F.lit(float(low)), F.lit(float(high)), F.lit(n))
+    return staged(df.orderBy(*order).withColumn("_b", F.spark_partition_id()), "ranges")
 
 
-def prior_max(df: DataFrame, order_col: str, value_col: str, out: str,
-              buckets: int | None = None) -> DataFrame:
+def prior_max(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFrame:
     """``out`` = max of ``value_col`` over rows with a lower ``order_col``.
 
     A running maximum over the whole table, split into ranges of the order:
     within a range a window computes it; across ranges a table of one maximum
     per range supplies what came before.  ``order_col`` must be unique.
     """
-    ranges = even_ranges(df, order_col, buckets or default_partitions(df.sparkSession))
-    b = df.withColumn("_b", range_bucket(order_col, ranges))
+    b = _in_ranges(df, order_col)
     local = Window.partitionBy("_b").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
-    per_bucket = b.groupBy("_b").agg(F.max(value_col).alias("_bmax"))
+    per_range = b.groupBy("_b").agg(F.max(value_col).alias("_bmax"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_carry"))
+    carry = per_range.select("_b", F.max("_bmax").over(earlier).alias("_carry"))
     return (b.withColumn("_local", F.max(value_col).over(local))
             .join(F.broadcast(carry), "_b", "left")
             .withColumn(out, F.greatest("_local", "_carry"))
             .drop("_b", "_local", "_carry"))
 
 
-def last_before(df: DataFrame, key: str, order_col: str, value_col: str, out: str,
-                ranges: tuple[int, int, int]) -> DataFrame:
+def last_before(df: DataFrame, key: str, order_col: str, value_col: str, out: str) -> DataFrame:
     """``out`` = the last non-NULL ``value_col`` before each row of its key.
 
-    "Before" is by ``order_col`` (unique within a key).  A hot key is split
-    into ranges of ``order_col``: a window finds the last value
+    "Before" is by ``order_col`` (unique within a key).  Rows are cut into ranges
+    of key and order, so a hot key spreads over many: a window finds the last value
     inside the row's range, and a small table with one entry per key and
     range carries the last value of earlier ranges.
     """
-    b = df.withColumn("_b", range_bucket(order_col, ranges))
+    b = _in_ranges(df, key, order_col)
     local = Window.partitionBy(key, "_b").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     ends = (b.groupBy(key, "_b")
@@ -135,6 +123,18 @@ def last_before(df: DataFrame, key: str, order_col: str, value_col: str, out: st
             .drop("_b", "_local", "_carry"))
 
 
+def number_within(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
+    """``name`` = 1, 2, ... within each ``key`` (never NULL) by ``order``.
+
+    All rows are numbered by key and order, then each key's first number is taken
+    off, so no task has to hold a hot key.
+    """
+    placed = number_rows(df, [F.col(key), *order], "_no")
+    firsts = placed.groupBy(F.col(key).alias("_key")).agg(F.min("_no").alias("_first"))
+    return (placed.join(firsts, F.col(key) == F.col("_key"))
+            .withColumn(name, F.col("_no") - F.col("_first") + 1).drop("_key", "_no", "_first"))
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     name: str = "rank") -> DataFrame:
     """The first k rows of each group with their rank 1..k.

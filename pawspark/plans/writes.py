@@ -9,6 +9,8 @@ was written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,6 +139,25 @@ def bootstrap_shelter_tables(spark: SparkSession, root: str, target: str | None
     return bootstrap(spark, target, seeds)
 
 
+def load_new_rows(spark: SparkSession, rows: dict[str, DataFrame], issued: dict[str, int], load_time: str,
+                  out: str | None = None) -> DataFrame:
+    """Bulk-load each named table, empty so far, from rows that may leave columns out.
+
+    Rows load in order of their source_id, with ids after the last one ``issued``;
+    the tables are published together with their last issued ids.
+    """
+    out = out or new_run_dir(spark, "load_new_rows")
+    loaded = {name: write_parquet(ch.load_rows(df, name, "source_id", issued[name], F.lit(load_time)), f"{out}/loaded/{name}")
+              for name, df in rows.items()}
+    last = {name: df.agg(F.max("id")).first()[0] or issued[name] for name, df in loaded.items()}
+    snapshots.publish(spark, f"{out}/tables", 1, {n: df.drop("source_id") for n, df in loaded.items()}, last)
+    pet_columns = [("vaccinated", "boolean"), ("neutered", "boolean"), ("status", "string")]
+    parts = [df.select(F.lit(name).alias("table_name"), "source_id", "id",
+                       *[F.col(c) if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in pet_columns],
+                       "created_at") for name, df in loaded.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def publish_table_snapshots(spark: SparkSession, root: str, target: str | None = None,
                             batch_id: int = 1) -> DataFrame:
     """Publish pets and adoptions as one batch; report what readers see."""

@@ -75,6 +75,15 @@ NOT_NULL: dict[str, list[str]] = {
     "users": ["name", "email", "password_hash"],
 }
 
+# What a column holds if a new row leaves it out; an explicit NULL stays NULL.
+# LOAD_TIME stands for the time at which the row is stored.
+LOAD_TIME = object()
+DEFAULTS: dict[str, dict[str, object]] = {
+    "users": {"created_at": LOAD_TIME},
+    "pets": {"vaccinated": False, "neutered": False, "status": "available", "created_at": LOAD_TIME},
+    "adoptions": {"status": "pending", "created_at": LOAD_TIME},
+}
+
 # Value domains the web forms offer.
 SPECIES = ("dog", "cat", "other")
 SIZES = ("small", "medium", "large")
