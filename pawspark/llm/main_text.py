@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from pawspark.llm.expressions import ascii_lower
 from pawspark.operators.ordering import number_rows
-from pawspark.session import staged
 
 ARTICLE, OPEN, FURNITURE = 0, 1, 2
 UNSEEN = "script|style|noscript|template|title|textarea|select|iframe|object|svg|button"
@@ -198,14 +197,18 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     kept = [c for c in pages.columns if c not in (html, "main_text", "n_shared")]
     address = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     part = lambda i: F.coalesce(F.regexp_extract(url, address, i), F.lit(""))
-    cut = staged(pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), ascii_lower(part(1)).alias("host"),
-                              part(2).alias("path"), _lines_of(F.col(html)).alias("lines")), "page-lines")
+    # Read and cut once for the neighbours and once for the texts: cheaper than keeping all texts on disk in between.
+    cut = pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), ascii_lower(part(1)).alias("host"),
+                       part(2).alias("path"), _lines_of(F.col(html)).alias("lines"))
     # The longest line tells an article; text length first, then the text.
     longest = F.array_max(F.transform("lines", lambda x: F.struct(F.length(x["text"]), x["text"])))
     marks = F.transform("lines", lambda x: F.when(x["kind"] != ARTICLE, F.xxhash64(x["text"])).otherwise(F.lit(0)))
     lines = cut.withColumn("article", F.xxhash64(longest)).withColumn("article", F.when(F.size("lines") > 0, F.col("article"))
                                                                       ).withColumn("marks", marks)
-    paired = lines.join(nearest_pages(lines), ["host", "article"], "left").withColumn("shared", _shared("marks", "other"))
+    # Furniture never comes back, so its text needn't travel.
+    lines = lines.withColumn("lines", F.transform("lines", lambda x: F.struct(
+        F.when(x["kind"] != FURNITURE, x["text"]).alias("text"), x["kind"].alias("kind"))))
+    paired = lines.drop("path").join(nearest_pages(lines), ["host", "article"], "left").withColumn("shared", _shared("marks", "other"))
     stays = F.filter("lines", lambda x, i: (x["kind"] == ARTICLE) | ((x["kind"] == OPEN) & ~F.get("shared", i)))
     return paired.select("row.*", F.array_join(F.transform(stays, lambda x: x["text"]), "\n\n").alias("main_text"),
                          F.size(F.filter("shared", lambda x: x)).alias("n_shared"))
