@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawspark.llm.expressions import ascii_lower, once, split_words
+from pawspark.llm.expressions import ascii_lower, free_name, once, split_words
 from pawspark.session import staged
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -128,8 +128,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id") ->
     Documents that share a key, or have none, are judged one by one.
     """
     judged, _ = contamination(docs, items, key)
-    leaked = judged.where("n_hit > 0").select(F.col("key").alias("_leaked"), F.col("hash").alias("_of")).distinct()
-    same = F.col(key).eqNullSafe(F.col("_leaked")) & (F.xxhash64("text") == F.col("_of"))
+    of_key, of_text = free_name(docs, "_leaked"), free_name(docs, "_of")
+    leaked = judged.where("n_hit > 0").select(F.col("key").alias(of_key), F.col("hash").alias(of_text)).distinct()
+    same = F.col(key).eqNullSafe(F.col(of_key)) & (F.xxhash64("text") == F.col(of_text))
     return docs.join(leaked, same, "left_anti")
 
 

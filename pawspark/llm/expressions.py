@@ -19,6 +19,14 @@ def split_words(text: Column, separator: str) -> Column:
     return F.coalesce(pieces, F.array().cast("array<string>"))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or that with underscores added until no column has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once for each row, however often it is used.
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawspark.llm.expressions import free_name
+
 from pawspark.operators.ordering import top_k_per_group
 
 SAMPLE_ROWS = 1600      # labelled rows that a model is fitted on, shared by the languages
@@ -130,8 +132,9 @@ def keep_identified(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     lang: str = "lang") -> DataFrame:
     """Documents whose language could be told; those without letters or between languages go."""
     model = fit(docs.where(~held_out(key)), key, text, lang)
-    judged = docs.withColumn("_language", predict(model, text))
-    return (judged.where((F.col("_language.lang_pred") != UNKNOWN) & ~F.col("_language.ambiguous"))
+    found = free_name(docs, "_language")
+    judged = docs.withColumn(found, predict(model, text))
+    return (judged.where((F.col(f"{found}.lang_pred") != UNKNOWN) & ~F.col(f"{found}.ambiguous"))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 

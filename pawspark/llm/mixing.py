@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pawspark.llm.expressions import split_words
+from pawspark.llm.expressions import free_name, split_words
 from pawspark.operators.ordering import number_rows
 from pawspark.session import staged
 
@@ -113,16 +113,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, key: str =
                 max_copies: int = MAX_COPIES) -> DataFrame:
     """The mixed corpus: each document as often as its copies say, all columns kept.
 
-    Repeated rows share their copies, as they cannot be told apart.
+    Repeated rows share their copies: each gets its whole part, and what is left
+    over goes to as many of them as it is due, chosen by their place in the table.
     """
     taken = document_copies(docs, weights, key, text, source, max_copies)
     copies = (taken.groupBy(F.col(key).alias("k"), F.col("text_hash").alias("h"))
               .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")))
-    hashed = docs.withColumn("_hash", F.xxhash64(text))
-    joined = hashed.join(copies, hashed[key].eqNullSafe(copies["k"]) & (hashed["_hash"] == copies["h"]))
-    each = F.ceil(F.col("copies") / F.col("rows")).cast("int")
-    return (joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), each)))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    mark, place = free_name(docs, "_hash"), free_name(docs, "_place")
+    chance = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 20)) / (1 << 20)
+    hashed = docs.withColumns({mark: F.xxhash64(text), place: chance})
+    joined = hashed.join(copies, hashed[key].eqNullSafe(copies["k"]) & (hashed[mark] == copies["h"]))
+    part = copies["copies"] / copies["rows"]
+    each = (F.floor(part) + (hashed[place] < part - F.floor(part)).cast("int")).cast("int")
+    return (joined.select(*[hashed[f"`{c}`"] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), each)).alias(mark))
+            .drop(mark))
 
 
 def words_taken(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawspark.llm.expressions import free_name
 from pawspark.operators.components import connected_components
 from pawspark.session import staged
 
@@ -186,9 +187,10 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
     first = F.min(F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("k"),
                            F.col("text_hash").alias("h")))
     kept = grouped.groupBy("root").agg(first.alias("first")).select("first.k", "first.h")
-    hashed = docs.withColumn("_hash", F.xxhash64(text))
-    same = hashed[key].eqNullSafe(kept["k"]) & (hashed["_hash"] == kept["h"])
-    return (hashed.join(kept, same, "left_semi").dropDuplicates([key, "_hash"])
+    mark = free_name(docs, "_hash")
+    hashed = docs.withColumn(mark, F.xxhash64(text))
+    same = hashed[key].eqNullSafe(kept["k"]) & (hashed[mark] == kept["h"])
+    return (hashed.join(kept, same, "left_semi").dropDuplicates([key, mark])
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 

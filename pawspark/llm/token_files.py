@@ -106,7 +106,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[str, bytes] = {}
 
     def _new(self, pieces: list[str]) -> list[bytes]:
@@ -114,6 +114,12 @@ class Encoder:
                 for found in self.tokenizer.encode_batch_fast(pieces[at:at + 4096], add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        # A special token can stand inside a word, so a text with one is encoded whole.
+        whole = [i for i, text in enumerate(texts) if text and any(s in text for s in self.special)]
+        if whole:
+            found = dict(zip(whole, self._new([texts[i] for i in whole])))
+            rest = iter(self.encode([text for i, text in enumerate(texts) if i not in found]))
+            return [found[i] if i in found else next(rest) for i in range(len(texts))]
         cut = []
         for text in texts:
             pieces = (text or "").split(" ")

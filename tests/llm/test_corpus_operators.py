@@ -94,13 +94,13 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, odd_documents, tmp_pat
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ["it's  two. spaces ,x", " lead", "tail ", "a\n b\tc d.", "", None, "don't, won't. 3.14, é. <|endoftext|>"]
+    texts = ["it's  two. spaces ,x", " lead", "tail ", "a\n b\tc d.", "", None, "don't, won't. 3.14, é. <|endoftext|>",
+             "a<|endoftext|>b <|endoftext|> c"]
     docs = odd_documents.select("doc_id", "text").unionByName(
         spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
     token_files.write_tokens(docs, f"{tmp_path}/tokens", path)
     got = token_files.read_tokens(spark, f"{tmp_path}/tokens").orderBy("start").collect()
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     wanted = sorted([*plain.encode(r.text or "", add_special_tokens=False).ids, 2] for r in docs.collect())
     assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in got) == wanted
     assert [r.start for r in got] == np.cumsum([0, *[r.n_tokens for r in got]])[:-1].tolist()
