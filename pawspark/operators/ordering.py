@@ -100,27 +100,32 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFr
             .drop("_b", "_local", "_carry"))
 
 
-def last_before(df: DataFrame, key: str, order_col: str, value_col: str, out: str) -> DataFrame:
-    """``out`` = the last non-NULL ``value_col`` before each row of its key.
+def last_values_before(df: DataFrame, key: str, order_col: str, values: dict[str, str]) -> DataFrame:
+    """For each column named in ``values``, its last non-NULL value before the row within its key.
 
-    "Before" is by ``order_col`` (unique within a key).  Rows are cut into ranges
-    of key and order, so a hot key spreads over many: a window finds the last value
-    inside the row's range, and a small table with one entry per key and
-    range carries the last value of earlier ranges.
+    ``values`` maps columns to the names of the new ones.  "Before" is by ``order_col``
+    (unique within a key).  Rows are cut into ranges of key and order, so a hot key
+    spreads over many: a window finds the last value inside the row's range, and a
+    small table with one entry per key and range carries the last value of earlier ranges.
     """
     b = _in_ranges(df, key, order_col)
     local = Window.partitionBy(key, "_b").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
-    ends = (b.groupBy(key, "_b")
-            .agg(F.max_by(value_col, F.when(F.col(value_col).isNotNull(),
-                                            F.col(order_col))).alias("_end")))
+    ends = b.groupBy(key, "_b").agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_end_{c}") for c in values])
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = ends.select(key, "_b", F.last("_end", ignorenulls=True).over(earlier).alias("_carry"))
-    return (b.withColumn("_local", F.last(value_col, ignorenulls=True).over(local))
-            .join(carry, [key, "_b"], "left")
-            .withColumn(out, F.coalesce("_local", "_carry"))
-            .drop("_b", "_local", "_carry"))
+    carry = ends.select(key, "_b", *[
+        F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in values])
+    found = b.withColumns({f"_local_{c}": F.last(c, ignorenulls=True).over(local) for c in values})
+    return (found.join(carry, [key, "_b"], "left")
+            .withColumns({out: F.coalesce(f"_local_{c}", f"_carry_{c}") for c, out in values.items()})
+            .drop("_b", *[f"_{kind}_{c}" for c in values for kind in ("local", "carry")]))
+
+
+def last_before(df: DataFrame, key: str, order_col: str, value_col: str, out: str) -> DataFrame:
+    """``out`` = the last non-NULL ``value_col`` before each row of its key."""
+    return last_values_before(df, key, order_col, {value_col: out})
 
 
 def number_within(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
