@@ -1,10 +1,11 @@
 """Judge page addresses by rules, and the rest by what their path templates are like.
 
-A host's paths form a tree of segments.  Digits become ``#``, the rare segments of
-a place with many different ones become a wildcard, and sibling branches whose labelled pages
-are bad about equally often are merged.  Labels come from what the pages say, so
-they reach hosts that no rule names.  A template is rejected when its labelled
-pages are nearly all bad, smoothed so that a few labels don't decide.
+A host's paths form a tree of segments, digits counting as ``#``.  Where the labelled
+pages of a place disagree, its branches are compared with it: those whose share of bad
+pages differs by more than chance stay branches of their own, and all others merge into
+one wildcard.  Labels come from what the pages say, so they reach hosts that no rule
+names.  A template is rejected when its labelled pages are mostly bad, smoothed so that
+a few labels don't decide.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from pawspark.llm.expressions import ascii_lower, once
 from pawspark.session import staged
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-VARIABLE = 20           # with more segments in a place, those of fewer pages than this are one wildcard
-SMOOTHING = 5.0         # labelled pages that the overall share counts as
-REJECT = 0.9
+CHANCE = 2.0            # standard deviations that a branch may differ from its place by chance
+SMOOTHING = 2.0         # labelled pages that the overall share counts as
+REJECT = 0.75
 BAD_WORDS = r"(?i)\b(casinos?|bets|betting|poker|jackpots?|pills|viagra|porn)\b"
 SYMBOLS = 0.1           # share of a text's characters above which it is junk
 _UNSEEN = r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&#?\w+;"
@@ -53,24 +54,34 @@ def with_label(pages: DataFrame, html: str = "html") -> DataFrame:
 def template_purity(shapes: DataFrame) -> DataFrame:
     """(host, shape, purity): the smoothed bad share of each shape's template.
 
-    ``shapes`` holds host, shape, pages, labelled and bad, one row per distinct shape.
+    ``shapes`` holds host, shape, labelled and bad, one row per distinct shape.  The
+    tree is followed only where labels disagree, so a long path costs no more than others.
     """
-    total = shapes.agg(F.sum("labelled"), F.sum("bad"), F.max(F.size(F.split("shape", "/")))).first()
+    total = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
     overall = (total[1] or 0) / max(1, total[0] or 0)
-    smooth = lambda: (F.col("bad") + SMOOTHING * overall) / (F.col("labelled") + SMOOTHING)
+    smooth = lambda bad, labelled: (F.col(bad) + SMOOTHING * overall) / (F.col(labelled) + SMOOTHING)
     sums = [F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")]
-    tree = shapes.withColumn("node", F.lit(""))
-    for level in range(1, total[2] or 0):
-        tree = tree.withColumn("segment", F.coalesce(F.get(F.split("shape", "/"), F.lit(level)), F.lit("")))
-        branches = tree.groupBy("host", "node", "segment").agg(F.sum("pages").alias("pages"), *sums)
-        # Siblings with labels are alike if their smoothed shares round to the same tenth.
-        alike = F.when(F.col("labelled") > 0, F.concat(F.lit("~"), F.round(smooth(), 1).cast("string")))
-        places = branches.groupBy("host", "node").agg(F.count(F.lit(1)).alias("segments"))
-        merged = branches.join(places, ["host", "node"]).select("host", "node", "segment", F.when(
-            (F.col("segments") > VARIABLE) & (F.col("pages") < VARIABLE), "*").otherwise(F.coalesce(alike, "segment")).alias("branch"))
-        tree = staged(tree.join(merged, ["host", "node", "segment"])
-                      .withColumn("node", F.concat_ws("/", "node", "branch")).drop("branch", "segment"), "url-tree")
-    purity = tree.groupBy("host", "node").agg(*sums).select("host", "node", smooth().alias("purity"))
+    tree, level = shapes.select("host", "shape", "labelled", "bad", F.lit("").alias("node"), F.lit(True).alias("open")), 0
+    while not tree.where("open").isEmpty():
+        level += 1
+        parts = F.split("shape", "/")
+        tree = tree.withColumn("segment", F.when(F.col("open"), F.coalesce(F.get(parts, F.lit(level)), F.lit(""))))
+        branches = tree.where("open").groupBy("host", "node", "segment").agg(
+            F.count(F.lit(1)).alias("shapes"), F.max(F.size(parts)).alias("deepest"), *sums)
+        places = branches.groupBy("host", "node").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+        share = smooth("all_bad", "all_labelled")
+        differs = (F.abs(F.col("bad") - F.col("labelled") * share)
+                   > CHANCE * F.sqrt(F.col("labelled") * share * (1 - share)))
+        named = branches.join(places, ["host", "node"]).withColumn(
+            "branch", F.when(differs, F.concat(F.lit("/"), "segment")).otherwise("/*"))
+        mixed = (F.sum("bad") > 0) & (F.sum("bad") < F.sum("labelled"))
+        grown = named.groupBy("host", "node", "branch").agg(
+            (mixed & (F.sum("shapes") > 1) & (F.max("deepest") > level + 1)).alias("goes_on"))
+        steps = named.select("host", "node", "segment", "branch").join(grown, ["host", "node", "branch"])
+        tree = staged(tree.join(steps, ["host", "node", "segment"], "left").select(
+            "host", "shape", "labelled", "bad", F.concat("node", F.coalesce("branch", F.lit(""))).alias("node"),
+            F.coalesce("goes_on", F.lit(False)).alias("open")), "url-tree")
+    purity = tree.groupBy("host", "node").agg(*sums).select("host", "node", smooth("bad", "labelled").alias("purity"))
     return tree.join(purity, ["host", "node"]).select("host", "shape", "purity")
 
 
@@ -90,7 +101,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, url: str =
     known = placed.select("host", F.col("_shape").alias("shape"),
                           (F.col(html) if html in pages.columns else F.lit(None).cast("string")).alias("html"))
     shapes = staged(with_label(known).groupBy("host", "shape").agg(
-        F.count(F.lit(1)).alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")), "url-shapes")
+        F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")), "url-shapes")
     templates = template_purity(shapes).withColumnsRenamed({"host": "_host", "shape": "_of"})
     found = placed.drop("purity").join(
         templates, (F.col("host") == F.col("_host")) & (F.col("_shape") == F.col("_of")), "left")
