@@ -95,11 +95,13 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = K, key: str = "vec_id",
     Equal scores go to the smaller id; a query's own id is no candidate.  Rows
     whose vector is NULL or holds NULL or non-finite components take no part;
     vectors of different lengths count as padded with zeros.  Fewer candidates
-    than k are all returned.
+    than k are all returned.  A query id that repeats is asked once, with its least
+    vector; other rows of one id are candidates of their own.
     """
     spark = rows.sparkSession
     vectors = staged(integer_vectors(rows, key, vector), "integer-vectors")
-    asked = integer_vectors(queries, key, vector).withColumnsRenamed({"vec_id": "query_id", "v": "q"})
+    asked = (integer_vectors(queries, key, vector).groupBy(F.col("vec_id").alias("query_id"))
+             .agg(F.min("v").alias("q")))
     norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     shape = vectors.agg(F.max(F.size("v")), F.max(norm), F.count("*")).first()
     if not shape[2] or not shape[0]:

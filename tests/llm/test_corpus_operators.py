@@ -64,6 +64,8 @@ def test_search_equals_brute_force(spark):
         sorted(((whole[q] @ v, i) for i, v in whole.items() if i != q), key=lambda x: (-x[0], x[1]))[:7])]
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == sorted(expected)
     assert vector_search.top_k(df.limit(0), df).count() == 0
+    twice = df.where("vec_id % 20 = 0")
+    assert {tuple(r) for r in vector_search.top_k(df, twice.union(twice), k=7).collect()} == {tuple(r) for r in got}
 
 
 def test_languages_of_held_out_documents(spark, small, odd_documents):
@@ -116,6 +118,23 @@ def test_mix_meets_targets(spark, small, odd_documents):
     assert mixing.mix_sources(odd_documents.limit(0)).count() == 0
 
 
+def test_rates_are_tilted_by_size(spark):
+    # Made-up sizes of two sources; a plain search for the tilt gives the same.
+    sizes = {0: {1: 50, 10: 40, 200: 3}, 93: {5: 100, 7: 10, 3000: 1}}
+    targets = {0: 700.0, 93: 5000.0}
+    rows = [(of, size, n) for of, counts in sizes.items() for size, n in counts.items()]
+    words = {of: sum(size * n for size, n in counts.items()) for of, counts in sizes.items()}
+    found = mixing.solve_tilts(spark.createDataFrame(rows, "of long, size long, docs long"), spark.createDataFrame(
+        [(of, words[of], target) for of, target in targets.items()], "of long, source_size long, target double"))
+    for r in found.collect():
+        given = lambda tilt: sum(n * size * min(3.0, np.exp(min(tilt * size, 2))) for size, n in sizes[r.of].items())
+        low, high = -10.0, 2.0
+        for _ in range(100):
+            middle = (low + high) / 2
+            low, high = (middle, high) if given(middle) < targets[r.of] else (low, middle)
+        assert r.tilt == pytest.approx(low, rel=1e-3, abs=1e-7)
+
+
 def _similar_pairs(norms):
     """All (a, b) with a < b whose lines are similar, by comparing every two lines."""
     con = duckdb.connect()
@@ -217,6 +236,15 @@ def test_frequent_segments_stay_apart_on_hosts_with_many(spark):
     assert len(blocked) == 300 and all(r.path.startswith("/play/") for r in blocked)
 
 
+def test_a_few_bad_pages_and_long_paths(spark):
+    # Made-up pages; the junk address has 2,000 segments.
+    rows = [(f"http://a.example.com/{part}/{i}", f"<p>{text}</p>") for i in range(10) for part, text in
+            (("play", "casino"), ("en", "news"), ("fr", "news"))]
+    rows += [("http://a.example.com" + "/x/y" * 1000, "<p>news</p>"), ("http://b.example.com/1", "<p>casino</p>")]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string, html string"))
+    assert {r.path for r in judged.where("verdict = 'block'").collect()} == {f"/play/{i}" for i in range(10)}
+
+
 def test_templates_reach_the_last_segment(spark):
     # Made-up pages that differ in their sixth segment only.
     rows = [(f"http://a.example.com/a/b/c/d/e/{part}/{i}", f"<p>{text}</p>") for i in range(600)
