@@ -84,7 +84,17 @@ def staged(df, job: str):
     """
     path = new_run_dir(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    out._staged_path = path
+    return out
+
+
+def unstage(*tables) -> None:
+    """Delete what ``staged`` wrote for these tables, once nothing reads them any more."""
+    for df in tables:
+        jvm, conf = df.sparkSession._jvm, df.sparkSession._jsparkSession.sessionState().newHadoopConf()
+        path = jvm.org.apache.hadoop.fs.Path(df.__dict__["_staged_path"])
+        path.getFileSystem(conf).delete(path, True)
 
 
 def checkpointed(df):
