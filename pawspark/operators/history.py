@@ -23,11 +23,10 @@ def pet_versions(pets: DataFrame, result: FeedResult) -> DataFrame:
     the last details, photo and status before it, and makes a version only if
     something differs then.  No task has to hold a pet that changed very often.
     """
-    effects = result.changes.where("effect is not null")
-    details = normalize_pet_fields(effects.where("op = 'update_pet'")).select("seq", F.struct(*_DETAILS).alias("details"))
-    steps = effects.select("seq", F.col("pet_key").alias("id"), F.col("effect").alias("status"),
-                           F.when(F.col("op") == "update_pet", F.col("upload_path")).alias("photo")
-                           ).join(details, "seq", "left")
+    details = normalize_pet_fields(result.forms.where("op = 'update_pet' and not invalid"), keep=("upload_path",)).select(
+        "seq", F.col("upload_path").alias("photo"), F.struct(*_DETAILS).alias("details"))
+    steps = result.changes.where("effect is not null").select(
+        "seq", F.col("pet_key").alias("id"), F.col("effect").alias("status")).join(details, "seq", "left")
     known = last_values_before(steps, "id", "seq", {"details": "old_details", "photo": "old_photo", "status": "old_status"})
     start = pets.select("id", F.struct(*_DETAILS).alias("first_details"), F.col("image_url").alias("first_photo"),
                         F.col("status").alias("first_status"), "created_at")
@@ -61,7 +60,8 @@ def return_notices(result: FeedResult) -> DataFrame:
     edit = (F.col("op") == "update_pet") & (F.col("effect") == "available")
     refused = ((F.col("op") == "submit_request") & F.col("pet_known") & F.col("alive")
                & ~F.col("status_seen").eqNullSafe("available"))
-    met = result.changes.where(edit | refused).select(
+    forms = result.forms.where("op in ('update_pet', 'submit_request')").select("seq", "ts", "name", "adopter_email")
+    met = result.changes.where(edit | refused).join(forms, "seq").select(
         F.col("pet_key").alias("pet_id"), (-F.col("seq")).alias("backwards"),
         F.when(edit, F.struct("seq", "ts", F.substring("name", 1, 100).alias("name"))).alias("back"),
         F.when(F.col("op") == "submit_request", nz(email_key("adopter_email"))).alias("email_key"))
