@@ -11,6 +11,7 @@ from pawspark.operators.feed import normalize_pet_fields, whole_seconds
 from pawspark.operators.ordering import last_before, last_values_before, number_within
 from pawspark.operators.replay import FeedResult
 from pawspark.schema import PETS
+from pawspark.session import staged
 
 # What an edit overwrites; photo and status can also come from elsewhere.
 _DETAILS = ["name", "species", "breed", "age_months", "size", "gender", "description", "vaccinated", "neutered"]
@@ -40,14 +41,16 @@ def pet_versions(pets: DataFrame, result: FeedResult) -> DataFrame:
         new["status"].alias("status"), "created_at").select(
         "from_seq", *[F.col(f"now.{c}").alias(c) if c in _DETAILS else F.col(c) for c in PETS.names])
     created = new_pet_rows(result.created).join(result.created.select("id", F.col("seq").alias("from_seq")), "id")
-    rows = (pets.select(F.lit(None).cast("long").alias("from_seq"), *PETS.names)
-            .unionByName(changed).unionByName(created))
-    numbered = number_within(rows, "id", [F.col("from_seq").asc_nulls_first()], "version")
+    # Versions are numbered by their ids alone; whole rows are joined only once.
+    rows = staged(pets.select(F.lit(None).cast("long").alias("from_seq"), *PETS.names)
+                  .unionByName(changed).unionByName(created).withColumn("row", F.monotonically_increasing_id()), "pet-rows")
+    numbered = number_within(rows.select("row", "id", "from_seq"), "id", [F.col("from_seq").asc_nulls_first()], "version")
     following = numbered.select("id", (F.col("version") - 1).alias("version"), F.col("from_seq").alias("next_seq"))
     deletes = result.changes.where("op = 'delete_pet' and outcome = 'applied'").select(
         F.col("pet_key").alias("id"), F.col("seq").alias("gone_seq"))
-    return (numbered.join(following, ["id", "version"], "left").join(deletes, "id", "left")
-            .select("id", "version", "from_seq", F.coalesce("next_seq", "gone_seq").alias("to_seq"), *PETS.names[1:]))
+    spans = numbered.join(following, ["id", "version"], "left").join(deletes, "id", "left").select(
+        "row", "version", F.coalesce("next_seq", "gone_seq").alias("to_seq"))
+    return rows.join(spans, "row").select("id", "version", "from_seq", "to_seq", *PETS.names[1:])
 
 
 def return_notices(result: FeedResult) -> DataFrame:
