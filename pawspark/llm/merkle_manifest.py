@@ -5,7 +5,8 @@ leaves of a last tree.  On each level every ``fanout`` consecutive nodes become
 digest of their digests, until one is left.
 
 The trees are stored by content: a record maps a node's digest to the nodes ``SPAN``
-levels below it, each with its siblings on the way.  Equal subtrees share a record.
+levels below it, each with its siblings on the way.  Every such node has a row of its
+own, so no row grows with the tree.  Equal subtrees share a record.
 A row's proof is found by descending from the root: the digits of the row's rank
 choose the next node in each record, the siblings on the way are collected, and the
 path is turned round at the end, so that it leads from the row to the root.
@@ -27,7 +28,7 @@ from pawspark.session import staged
 FANOUT = 2
 SPAN = 10               # levels in a record, which holds at most FANOUT ** SPAN nodes
 _PATH = "array<struct<before string, after string>>"
-_RECORD = f"tree long, block long, digest string, below array<struct<digit long, node string, path {_PATH}>>"
+_RECORD = f"tree long, block long, digest string, digit long, node string, path {_PATH}"
 
 
 def row_digest(columns: list[Column]) -> Column:
@@ -60,10 +61,9 @@ def _fold(nodes: list[str], levels: int | None, fanout: int) -> tuple[str, list[
 def _records(batches: Iterator[pd.DataFrame], span: int, fanout: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for tree, block, only, nodes in batch.itertuples(index=False):
-            digest, paths = _fold([n["node"] for n in nodes], None if only else span, fanout)
-            below = [{"digit": i, "node": n["node"], "path": [{"before": b, "after": a} for b, a in path]}
-                     for i, (n, path) in enumerate(zip(nodes, paths))]
-            yield pd.DataFrame({"tree": [tree], "block": [block], "digest": [digest], "below": [below]})
+            digest, paths = _fold(list(nodes), None if only else span, fanout)
+            yield pd.DataFrame({"tree": tree, "block": block, "digest": digest, "digit": range(len(nodes)), "node": nodes,
+                                "path": [[{"before": b, "after": a} for b, a in path] for path in paths]})
 
 
 def build_trees(leaves: DataFrame, fanout: int = FANOUT, span: int = SPAN) -> tuple[DataFrame, list[DataFrame]]:
@@ -76,12 +76,13 @@ def build_trees(leaves: DataFrame, fanout: int = FANOUT, span: int = SPAN) -> tu
     wide, stores = fanout ** span, []
     level = leaves
     while True:
-        last = level.groupBy("tree").agg(F.max("rank").alias("last"))
+        # One row for each tree, broadcast: a join by tree would bring a whole tree to one task.
+        last = F.broadcast(level.groupBy("tree").agg(F.max("rank").alias("last")))
         blocks = (level.withColumn("block", F.expr(f"rank div {wide}")).groupBy("tree", "block")
-                  .agg(F.sort_array(F.collect_list(F.struct("rank", "node"))).alias("nodes"))
+                  .agg(F.sort_array(F.collect_list(F.struct("rank", "node")))["node"].alias("nodes"))
                   .join(last, "tree").select("tree", "block", (F.col("last") < wide).alias("only"), "nodes"))
         stores.append(staged(blocks.mapInPandas(partial(_records, span=span, fanout=fanout), _RECORD), "digest-records"))
-        level = stores[-1].select("tree", F.col("block").alias("rank"), F.col("digest").alias("node"))
+        level = stores[-1].where("digit = 0").select("tree", F.col("block").alias("rank"), F.col("digest").alias("node"))
         if level.where("rank > 0").isEmpty():
             return level.select("tree", F.col("node").alias("digest")), stores
 
@@ -93,10 +94,8 @@ def descend(requests: DataFrame, stores: list[DataFrame], fanout: int = FANOUT,
     """
     wide = fanout ** span
     for height in reversed(range(len(stores))):
-        records = stores[height].dropDuplicates(["digest"]).select(
-            F.col("digest").alias("node"), F.explode("below").alias("to"))
-        entries = records.select("node", F.col("to.digit").alias("digit"), F.col("to.node").alias("next"),
-                                 F.col("to.path").alias("more"))
+        entries = stores[height].dropDuplicates(["digest", "digit"]).select(
+            F.col("digest").alias("node"), "digit", F.col("node").alias("next"), F.col("path").alias("more"))
         at = requests.withColumn("digit", F.expr(f"rank div {wide ** height}L % {wide}"))
         requests = (at.join(entries, ["node", "digit"]).withColumn("path", F.concat("path", "more"))
                     .drop("node", "digit", "more").withColumnRenamed("next", "node"))
@@ -134,7 +133,7 @@ def membership_proofs(rows: DataFrame, group: str, key: str, leaf: str, fanout:
     from_root = subroots.select("tree", F.col("tree").alias("rank"), whole.alias("root"), whole.alias("node"),
                                 F.array().cast(_PATH).alias("path"))
     groups = descend(from_root, top_stores, fanout, span).select("tree", "root", F.col("node").alias("subroot"), "path")
-    requests = leaves.drop("node").join(groups, "tree").withColumn("node", F.col("subroot"))
+    requests = leaves.drop("node").join(F.broadcast(groups), "tree").withColumn("node", F.col("subroot"))
     found = descend(requests, stores, fanout, span)
     return found.select("row.*", "subroot", "root", F.reverse("path").alias("path"))
 

@@ -51,6 +51,13 @@ def test_proofs_equal_a_plain_tree(spark, fanout, span):
     assert merkle_manifest.membership_proofs(df.limit(0), "lang", "k", "leaf").count() == 0
 
 
+def test_stored_trees_have_a_row_for_each_node(spark):
+    leaves = spark.range(100).selectExpr("0L as tree", "id as rank", "sha2(string(id), 256) as node")
+    roots, stores = merkle_manifest.build_trees(leaves, fanout=2, span=3)
+    assert [s.count() for s in stores] == [100, 13, 2]
+    assert [r.digest for r in roots.collect()] == [_climb([_sha(str(i)) for i in range(100)], 2)[0]]
+
+
 def test_only_altered_rows_leave_the_root(spark, odd_documents, tmp_path):
     odd_documents.write.parquet(f"{tmp_path}/documents.parquet")
     got = merkle_manifest.document_proofs(spark, str(tmp_path)).collect()
