@@ -188,6 +188,21 @@ def test_ordinary_near_lines_are_found(spark):
     assert found <= near and len(found) >= 0.98 * len(near) and (400, 401) in found
 
 
+def test_lines_with_only_a_phrase_in_common_are_told_apart_by_their_sketches(spark):
+    # Made-up lines: each has a near copy with a word changed, and all share a phrase of two long words.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(rng.randint(3, 7)))
+    norms = []
+    for _ in range(60):
+        words = ["international", "developments", *(word() for _ in range(20))]
+        norms += [" ".join(words), " ".join([*words[:9], word(), *words[10:]])]
+    lines = spark.createDataFrame(list(enumerate(norms)), "line long, norm string")
+    words = line_dedup.longest_words(lines)
+    met = words.alias("one").join(words.alias("other"), F.col("one.line") < F.col("other.line"))
+    kept = {tuple(r) for r in met.where(line_dedup._may_be_near("one", "other")).select("one.line", "other.line").collect()}
+    assert kept >= {(i, i + 1) for i in range(0, 120, 2)} and len(kept) < met.count() / 4
+
+
 def test_near_lines_keep_their_first_occurrence(spark, odd_documents):
     words = "the quick brown fox jumps over a lazy dog while seventeen other animals watch from behind the old fence"
     rows = [(1, f"Start\n{words}"), (2, f"{words.upper()} 12!\nown line of the second document here"), (3, None), (4, "Start")]

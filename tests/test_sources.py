@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from pawspark.operators import feed, forms
 from pawspark.plans import writes
 from pawspark.schema import PETS, UPLOADS
+from pawspark.session import SHUFFLE_CLEANUP, staged
 from pawspark.sources import jdbc, snapshots
 from pawspark.sources.bootstrap import bootstrap
 from pawspark.sources.json_export import read_json_lines, write_json_lines
@@ -143,3 +146,12 @@ def test_routes_map_to_changes(spark):
     assert got == {1: ("submit_request", 15), 2: ("set_status", 9), 3: ("create_pet", None),
                    4: ("update_pet", 12), 5: ("delete_pet", 12), 7: ("submit_request", None)}
     assert [r.post_id for r in forms.unknown_routes(df).collect()] == [6]
+
+
+def test_staging_leaves_no_shuffle_files(spark):
+    held = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(
+        "\n").count("shuffle_")
+    before, setting = held(), spark.conf.get(SHUFFLE_CLEANUP)
+    counts = staged(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count(), "counts")
+    assert held() <= before and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert counts.count() == 7
