@@ -90,12 +90,65 @@ def unpack(payload: bytes, block_starts: Iterable[int], n_ids: int) -> np.ndarra
     return out.reshape(-1)[:n_ids]
 
 
+# Letters of the common scripts.  The word pattern below is that of byte-level vocabularies, for
+# texts of these, ASCII and plain white space; other characters are left to the tokenizer.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ϵЀ-ҁҊ-ԯぁ-ゖァ-ヺ一-龥가-힣"
+_COMMON = re.compile(rf"[\t\n\r -~{_LETTERS}]*")
+_WORD = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
+
+
+def _byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in shown else next(others)) for b in range(256)]
+
+
+class _Pieces(dict):
+    """Ids of pieces of text that follow a space, found when first asked for."""
+
+    def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__()
+        self.tokenizer, self.word_ids, words = tokenizer, tokenizer.model.tokenize, tokenizer.pre_tokenizer
+        self.byte_level = (tokenizer.normalizer is None and tokenizer.post_processor is None
+                           and isinstance(words, ByteLevel) and words.use_regex and not words.add_prefix_space)
+        self.letters = _byte_letters()
+        self.space = self.letters[32]
+        self.marks = {mark: self.encode(mark) for mark in ".,"}
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text without special tokens."""
+        if self.byte_level and _COMMON.fullmatch(text):
+            ids = [token.id for word in _WORD.findall(text)
+                   for token in self.word_ids("".join(map(self.letters.__getitem__, word.encode())))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        if not self.byte_level:
+            found = self.encode(" " + piece)
+        elif piece.isascii() and piece.isalpha():
+            ids = [token.id for token in self.word_ids(self.space + piece)]
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        elif piece[-1] in ".," and piece[-2:-1].isalpha():
+            # A letter and a full stop or comma after it never share a word of the pattern.
+            found = self[piece[:-1]] + self.marks[piece[-1]]
+        else:
+            found = self.encode(" " + piece)
+        self[piece] = found
+        return found
+
+
 class Encoder:
     """Ids of whole texts, as little-endian 32-bit integers.
 
     The vocabulary's word pattern always starts a new word at a single space
     between other characters, so texts are cut there and every distinct piece
-    is encoded once while it stays in a bounded cache.
+    is encoded once while it stays in a bounded cache.  Most pieces are one word,
+    which the vocabulary's model encodes without the tokenizer's other steps.
     """
 
     _together = re.compile(r"\s\s")
@@ -107,36 +160,21 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.ids: dict[str, bytes] = {}
-
-    def _new(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for at in range(0, len(pieces), 4096)
-                for found in self.tokenizer.encode_batch_fast(pieces[at:at + 4096], add_special_tokens=False)]
+        self.ids = _Pieces(self.tokenizer)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, text: str | None) -> bytes:
+        if not text:
+            return b""
         # A special token can stand inside a word, so a text with one is encoded whole.
-        whole = [i for i, text in enumerate(texts) if text and any(s in text for s in self.special)]
-        if whole:
-            found = dict(zip(whole, self._new([texts[i] for i in whole])))
-            rest = iter(self.encode([text for i, text in enumerate(texts) if i not in found]))
-            return [found[i] if i in found else next(rest) for i in range(len(texts))]
-        cut = []
-        for text in texts:
-            pieces = (text or "").split(" ")
-            if len(pieces) > 1 and (not pieces[0] or not pieces[-1] or self._together.search(text)):
-                pieces = self._apart.split(text)  # only single spaces inside the text are cuts
-            cut.append(pieces)
-        heads = self._new([pieces.pop(0) for pieces in cut])
+        if any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        pieces = text.split(" ")
+        if len(pieces) > 1 and (not pieces[0] or not pieces[-1] or self._together.search(text)):
+            pieces = self._apart.split(text)  # only single spaces inside the text are cuts
         if len(self.ids) > _CACHED_WORDS:
             self.ids.clear()
-        new = set().union(*cut).difference(self.ids)
-        # A letter and a full stop or comma after it never share a word of the pattern.
-        ended = {p for p in new if p[-1] in ".," and p[-2:-1].isalpha()}
-        plain = list((new - ended).union(p[:-1] for p in ended).difference(self.ids))
-        self.ids.update(zip(plain, self._new([" " + p for p in plain])))
-        marks = dict(zip(".,", self._new([".", ","])))
-        self.ids.update((p, self.ids[p[:-1]] + marks[p[-1]]) for p in ended)
-        return [head + b"".join(map(self.ids.__getitem__, pieces)) for head, pieces in zip(heads, cut)]
+        head = self.ids.encode(pieces[0])
+        return head + b"".join(map(self.ids.__getitem__, pieces[1:]))
 
 
 @lru_cache(maxsize=2)
@@ -160,14 +198,13 @@ def _segments(batches: Iterator[pd.DataFrame], path: str, end_id: int) -> Iterat
                                             "keys", "n_tokens"])
 
     for batch in batches:
-        for at in range(0, len(batch), 256):
-            some = batch.iloc[at:at + 256]
-            for key, ids in zip(some["key"], encoder.encode(some["text"].tolist())):
-                keys.append(None if pd.isna(key) else int(key))
-                held.append(ids + end)
-                size += len(ids) // 4 + 1
-                if size >= SEGMENT_IDS:
-                    yield flush()
+        for key, text in zip(batch["key"], batch["text"]):
+            ids = encoder.encode(text)
+            keys.append(None if pd.isna(key) else int(key))
+            held.append(ids + end)
+            size += len(ids) // 4 + 1
+            if size >= SEGMENT_IDS:
+                yield flush()
     if keys:
         yield flush()
 

@@ -108,6 +108,23 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, odd_documents, tmp_pat
     assert [r.start for r in got] == np.cumsum([0, *[r.n_tokens for r in got]])[:-1].tolist()
 
 
+def test_common_words_skip_the_tokenizers_other_steps():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, rng = Tokenizer.from_file(path), random.Random(3)
+    encoder = token_files.Encoder(path)
+    wanted = lambda text: plain.encode(text, add_special_tokens=False).ids
+    # Made-up texts: the first kind needs the model only, the second has characters of every sort.
+    common = ["a", "B", "the", "'ll", "'", " ", " ", "\n", "\t", ".", ",", "17", "é", "ß", "ж", "λ", "猫", "が", "가", "&&", "_", "<"]
+    odd = [*common, "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "²", "½", "ª", "ー", "٣", "ǅ", "ʰ", "🐶", "\x00", "\x7f"]
+    for kinds in (odd, common):
+        for _ in range(2000):
+            text = "".join(rng.choices(kinds, k=rng.randint(1, 14)))
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == wanted(text), repr(text)
+        encoder.ids.tokenizer = None
+
+
 def test_mix_meets_targets(spark, small, odd_documents):
     rows = mixing.words_taken(spark, small)
     by_source = rows.join(spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "source"), "doc_id")
