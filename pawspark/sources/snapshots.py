@@ -21,15 +21,20 @@ from pawspark.schema import TABLES
 COMMIT = "stream string, stream_batch long"
 
 
-def _commits(spark: SparkSession, target: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
     try:
-        return spark.read.schema(f"{COMMIT}, batch_id long").parquet(f"{target}/commits")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
+def _commits(spark: SparkSession, target: str) -> DataFrame | None:
+    return read_if_there(spark, f"{target}/commits", f"{COMMIT}, batch_id long")
+
+
 def is_committed(spark: SparkSession, target: str, batch_id: int) -> bool:
     commits = _commits(spark, target)
     return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
