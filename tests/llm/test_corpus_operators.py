@@ -220,6 +220,21 @@ def test_lines_with_only_a_phrase_in_common_are_told_apart_by_their_sketches(spa
     assert kept >= {(i, i + 1) for i in range(0, 120, 2)} and len(kept) < met.count() / 4
 
 
+def test_parts_of_words_never_understate_the_letters_that_differ(spark):
+    # Made-up lines, each with a copy in which letters and spaces were put in, left out or changed.
+    rng, rows = random.Random(6), []
+    for n in range(200):
+        line = " ".join("".join(rng.choices("abcdeé", k=rng.randint(1, 12))) for _ in range(30))
+        other = list(line)
+        for at in rng.sample(range(len(line)), n // 4):
+            other[at] = rng.choice(["", " ", "x", "xy"])
+        rows.append((line, " ".join("".join(other).split())))
+    parts = F.levenshtein(line_dedup.word_parts(F.col("one")), line_dedup.word_parts(F.col("other")))
+    found = spark.createDataFrame(rows, "one string, other string").select(
+        parts.alias("parts"), F.levenshtein("one", "other").alias("letters")).collect()
+    assert all(r.letters <= line_dedup.PART * r.parts for r in found) and found[0].parts == 0
+
+
 def test_near_lines_keep_their_first_occurrence(spark, odd_documents):
     words = "the quick brown fox jumps over a lazy dog while seventeen other animals watch from behind the old fence"
     rows = [(1, f"Start\n{words}"), (2, f"{words.upper()} 12!\nown line of the second document here"), (3, None), (4, "Start")]
